@@ -55,9 +55,10 @@ def _fraction(contamination) -> tuple[int, int]:
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
+    """Rows of an array<double> column as an (n, d) float matrix."""
     if len(series) == 0:
         return np.zeros((0, 0))
-    return np.stack(series.to_numpy()).astype(np.float64)
+    return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
 
 
 def _group_key(key_values) -> int:
@@ -127,7 +128,8 @@ def fit_score_groups(
         out[prediction_col] = pred
         return out
 
-    return df.select(*cols, features).groupBy(*by).applyInPandas(run, out_schema)
+    inputs = cols + ([features] if features not in cols else [])
+    return df.select(*inputs).groupBy(*by).applyInPandas(run, out_schema)
 
 
 def hash_uniform(seed: int, cols: Sequence[str]):

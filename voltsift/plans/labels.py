@@ -16,10 +16,44 @@ from voltsift.operators import cleaning, reports
 from voltsift.operators.joins import join_small
 from voltsift.operators.thresholds import approx_kth_smallest, group_k, kth_smallest, label_above
 from voltsift.plans.readings import readings, stand_in_scores
+from voltsift.plans.reference_sql import (
+    CHANNEL_ROWS, CHANNEL_VALUE, COMPLETE, LABELED, TYPED_READINGS, USABLE, rate_sql,
+)
 from voltsift.schema import CHANNELS
 
 LABEL_COLUMNS = ("meter_id", "ID", "score", "threshold", "prediction")
 
+# Reference SQL: what each job returns, restated over the tables as views.
+_LABELED = f"WITH {TYPED_READINGS}, {COMPLETE}, {USABLE}, {LABELED}"
+LABEL_BY_CONTAMINATION_SQL = f"{_LABELED} SELECT meter_id, ID, score, threshold, prediction FROM labeled"
+ANOMALY_RATE_SQL = f"""{_LABELED},
+c AS (SELECT meter_id, count(*) AS scored, count(*) FILTER (WHERE prediction = 1.0) AS flagged
+      FROM labeled GROUP BY meter_id)
+SELECT meter_id, scored, flagged, {rate_sql("flagged", "scored")} AS anomaly_rate FROM c"""
+SCORE_HISTOGRAM_SQL = f"""WITH {TYPED_READINGS}, {COMPLETE}, {USABLE},
+r AS (SELECT meter_id, min(score) AS lo0, max(score) AS hi0 FROM usable GROUP BY meter_id),
+g AS (SELECT meter_id, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r),
+b AS (SELECT u.meter_id, CAST(least(floor((u.score - g.lo) / (g.hi - g.lo) * 10), 9) AS INTEGER) AS bin
+      FROM usable u JOIN g USING (meter_id)),
+c AS (SELECT meter_id, bin, count(*) AS count FROM b GROUP BY meter_id, bin),
+frame AS (SELECT g.meter_id, g.lo, g.hi, CAST(i.range AS INTEGER) AS bin FROM g, range(10) i)
+SELECT f.meter_id, f.bin, f.lo + f.bin * (f.hi - f.lo) / 10 AS bin_lo, f.lo + (f.bin + 1) * (f.hi - f.lo) / 10 AS bin_hi,
+       coalesce(c.count, 0) AS count
+FROM frame f LEFT JOIN c USING (meter_id, bin)"""
+PREDICTION_COUNTS_SQL = f"{_LABELED} SELECT meter_id, prediction, count(*) AS count FROM labeled GROUP BY meter_id, prediction"
+ANOMALY_TIMES_SQL = f"{_LABELED} SELECT meter_id, ID, ts, score FROM labeled WHERE prediction = 1.0"
+ANOMALY_READINGS_SQL = f"""{_LABELED}
+SELECT a.ID AS anomaly_ID, r.ID, r.meter_id, r.ts, a.score, r.global_active_power, r.sub_metering_1,
+       r.sub_metering_2, r.sub_metering_3
+FROM labeled a JOIN typed r ON r.meter_id = a.meter_id AND r.ts = a.ts WHERE a.prediction = 1.0"""
+ANOMALY_TIMELINE_SQL = f"""{_LABELED}
+SELECT meter_id, ID, ts, score, CASE WHEN prediction = 1.0 THEN score END AS marker FROM labeled"""
+CHANNEL_ANOMALY_OVERLAY_SQL = f"""{_LABELED}, {CHANNEL_ROWS}
+SELECT l.meter_id, l.ID, l.ts, c.channel, c.label, {CHANNEL_VALUE} AS value,
+       CASE WHEN l.prediction = 1.0 THEN {CHANNEL_VALUE} END AS marker
+FROM labeled l JOIN typed t USING (ID), channels c"""
+
 
 def label_scores(scored: DataFrame, contamination=0.1, exact: bool = True) -> DataFrame:
     """Flag each meter's highest-scoring share of rows; adds threshold and prediction."""

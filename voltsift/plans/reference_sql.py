@@ -52,7 +52,7 @@ thresholds AS (
   FROM ranked GROUP BY meter_id),
 labeled AS (
   SELECT u.meter_id, u.ID, u.ts, u.score, t.threshold,
-         CASE WHEN u.score > t.threshold THEN 1.0 ELSE 0.0 END AS prediction
+         CAST(CASE WHEN u.score > t.threshold THEN 1 ELSE 0 END AS DOUBLE) AS prediction
   FROM usable u JOIN thresholds t USING (meter_id))"""
 
 # The channels with their display labels, one row each.
@@ -65,3 +65,11 @@ CHANNEL_VALUE = """CASE channel WHEN 'global_active_power' THEN global_active_po
   WHEN 'global_reactive_power' THEN global_reactive_power WHEN 'voltage' THEN voltage
   WHEN 'global_intensity' THEN global_intensity WHEN 'sub_metering_1' THEN sub_metering_1
   WHEN 'sub_metering_2' THEN sub_metering_2 ELSE sub_metering_3 END"""
+
+
+def rate_sql(part: str, whole: str) -> str:
+    """100 * part / whole to two decimals, rounding half to even in integers."""
+    q = f"((10000 * {part}) // {whole})"
+    r = f"((10000 * {part}) % {whole})"
+    return (f"(CASE WHEN 2 * {r} > {whole} OR (2 * {r} = {whole} AND {q} % 2 = 1) THEN {q} + 1 ELSE {q} END)"
+            " / 100.0")
