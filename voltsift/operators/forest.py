@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from voltsift.operators import forest_kernel as K
 from voltsift.operators.joins import join_small
 from voltsift.operators.thresholds import contamination_k, kth_smallest, label_above
+from voltsift.session import compute_partitions, spread
 
 NODE_FIELDS = [
     T.StructField("tree", T.IntegerType()),
@@ -129,7 +130,9 @@ def fit_score_groups(
         return out
 
     inputs = cols + ([features] if features not in cols else [])
-    return df.select(*inputs).groupBy(*by).applyInPandas(run, out_schema)
+    spark = df.sparkSession
+    grouped = df.select(*inputs).repartition(compute_partitions(spark), *by)
+    return grouped.groupBy(*by).applyInPandas(run, out_schema)
 
 
 def hash_uniform(seed: int, cols: Sequence[str]):
@@ -208,7 +211,8 @@ def fit_forests(df: DataFrame, by: Sequence[str], features: str = "features", id
             rows[name] = value
         return rows[[f.name for f in schema.fields]]
 
-    return pool.groupBy(*by).applyInPandas(run, schema)
+    grouped = pool.repartition(compute_partitions(df.sparkSession), *by)
+    return grouped.groupBy(*by).applyInPandas(run, schema)
 
 
 def _forest_arrays(nodes: pd.DataFrame, num_trees: int) -> dict:
@@ -277,7 +281,7 @@ def score_rows(df: DataFrame, nodes: DataFrame, by: Sequence[str], features: str
             for pdf in batches:
                 yield _score_frame(pdf, by, features, trees, num_trees, score_col)
 
-        return df.mapInPandas(run, out_schema)
+        return spread(df).mapInPandas(run, out_schema)
 
     counts = df.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows)).cast("long").alias("_chunks"))
     rows = join_small(df, counts, by).withColumn(

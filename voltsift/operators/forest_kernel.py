@@ -46,6 +46,8 @@ def text_key(*parts) -> int:
     """Stable 64-bit key of a group's key values (e.g. a meter id, or meter id and cursor)."""
     h = hashlib.blake2b(digest_size=8)
     for p in parts:
+        if isinstance(p, np.generic):
+            p = p.item()
         h.update(repr(p).encode("utf-8"))
         h.update(b"\x1f")
     return int.from_bytes(h.digest(), "little")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,14 +112,14 @@ def number_within(
             T.StructField("_first", T.BooleanType()),
         ]
     )
-    ranked = ranged.mapInPandas(_rank_in_partition(keys), schema)
-
-    # Per-partition summaries, computed on the same range exchange (reused, so
-    # the partition of every row is the one the ranks were taken in).
-    tagged = ranged.select(*keys, F.spark_partition_id().alias("_pid"))
-    heads = tagged.groupBy("_pid").agg(F.min(F.struct(*keys)).alias("_k")).select("_pid", *[F.col(f"_k.{k}").alias(k) for k in keys])
-    spans = tagged.join(F.broadcast(heads.select(*keys).distinct()), keys, "left_semi").groupBy("_pid", *keys).agg(
-        F.count(F.lit(1)).alias("_cnt")
+    # One rank pass; its output is persisted so that the summaries below and the
+    # final join read the same partitions (a re-run of the range shuffle could
+    # sample different bounds). Lost blocks are recomputed from the same shuffle.
+    ranked = ranged.mapInPandas(_rank_in_partition(keys), schema).persist(StorageLevel.MEMORY_AND_DISK)
+
+    heads = ranked.where(F.col("_first")).select("_pid", *keys).distinct()
+    spans = ranked.join(F.broadcast(heads.select(*keys).distinct()), keys, "left_semi").groupBy("_pid", *keys).agg(
+        F.max("_rank").alias("_cnt")
     )
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

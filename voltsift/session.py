@@ -37,3 +37,26 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy Python stages: enough tasks to keep every core busy.
+
+    Adaptive execution would merge a shuffle's small partitions by bytes, which
+    puts CPU-heavy groups into one task; an explicit count is kept as given.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(cores * 2, shuffle)
+
+
+def spread(df):
+    """Round-robin a DataFrame with fewer partitions than cores before CPU-heavy mapping.
+
+    Large inputs already arrive in many scan splits and are left as they are.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
