@@ -194,3 +194,31 @@ def embedding_outlier_scores(spark: SparkSession, tables_dir: str, contamination
                           contamination=contamination, seed=seed)
     model = est.fit(data)
     return model.transform(data).select("vec_id", "anomalyScore", "prediction")
+
+
+def daily_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and day: readings scored and flagged by whole-table detection, and the rate."""
+    rows = detect_whole_table(spark, tables_dir).withColumn("day", F.to_date("ts"))
+    return reports.flag_counts(rows, ["meter_id", "day"])
+
+
+def substation_anomaly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-table detection rolled up to substations through the meter registry.
+
+    Rows are first counted per meter (one row per meter), and only that small
+    table is joined to the registry; readings of unregistered meters form one
+    row with a null substation.
+    """
+    per_meter = detect_whole_table(spark, tables_dir).groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1.0).alias("flagged")
+    )
+    meters = read_table(spark, tables_dir, "meters").select("meter_id", "substation_id")
+    subs = read_table(spark, tables_dir, "substations").select("substation_id", "substation_name")
+    placed = per_meter.join(meters, "meter_id", "left").join(subs, "substation_id", "left")
+    out = placed.groupBy("substation_id", "substation_name").agg(
+        F.countDistinct("meter_id").alias("meters"),
+        F.sum("scored").cast("long").alias("scored"),
+        F.sum("flagged").cast("long").alias("flagged"),
+    )
+    return out.withColumn("anomaly_rate", percent_two_decimals("flagged", "scored")).select(
+        F.col("substation_id").cast("int"), "substation_name", "meters", "scored", "flagged", "anomaly_rate")
