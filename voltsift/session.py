@@ -55,8 +55,17 @@ def spread(df):
 
     Large inputs already arrive in many scan splits and are left as they are.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores * 2)
     return df
+
+
+def read_or_none_path(spark: SparkSession, path: str):
+    """The Parquet folder at `path`, or None when it does not exist yet."""
+    from voltsift.sources.tables import read_or_none
+
+    return read_or_none(spark, path)
