@@ -190,8 +190,12 @@ def path_sums(X, feature, split, units, max_depth: int):
 
 
 def scores_from_units(total_units, num_trees: int, psi: int):
-    """2 ** (-mean path / c(psi)); 0.5 when c(psi) is 0 (fewer than two rows)."""
-    cpsi = float(c_factor(psi))
+    """2 ** (-mean path / c(psi)); 0.5 when c(psi) is 0 (fewer than two rows).
+
+    c(psi) is taken in the same 1e-9 units as the path lengths, so a forest of
+    single-leaf trees (all rows equal) scores exactly 0.5.
+    """
+    cpsi = float(np.rint(c_factor(psi) * PATH_UNIT) / PATH_UNIT)
     mean_h = np.asarray(total_units, dtype=np.float64) / (num_trees * PATH_UNIT)
     if cpsi <= 0:
         return np.full(mean_h.shape, 0.5)
