@@ -18,12 +18,12 @@ def _as_col(c) -> Column:
 def parse_day(date) -> Column:
     """Parse day-first `d/M/yyyy` text to a date; null when blank, malformed or impossible."""
     d = F.trim(_as_col(date))
-    ok = d.rlike(DATE_PATTERN)
-
-    def part(i):
-        return F.regexp_extract(d, DATE_PATTERN, i).cast("int")
-
-    return F.when(ok, F.try_to_date(F.format_string("%04d-%02d-%02d", part(3), part(2), part(1)), "yyyy-MM-dd"))
+    parts = F.split(d, "/")
+    return F.when(
+        d.rlike(DATE_PATTERN),
+        F.try_make_timestamp_ntz(F.get(parts, 2).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 0).cast("int"),
+                                 F.lit(0), F.lit(0), F.lit(0)).cast("date"),
+    )
 
 
 def reading_timestamp(date, time) -> Column:
@@ -31,19 +31,20 @@ def reading_timestamp(date, time) -> Column:
 
     Both parts are trimmed first. The result is null when either part is
     blank or malformed, or the date does not exist (31/4, 29/2 of a common year),
-    or the time is out of range (24:00:00, 12:61:00).
+    or the time is out of range (24:00:00, 12:61:00). Two pattern checks guard
+    the parts; the numbers are then cut out by position and split, without
+    further regular expressions.
     """
     d = F.trim(_as_col(date))
     t = F.trim(_as_col(time))
     ok = d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN)
+    parts = F.split(d, "/")
 
-    def dpart(i):
-        return F.regexp_extract(d, DATE_PATTERN, i).cast("int")
-
-    def tpart(i):
-        return F.regexp_extract(t, TIME_PATTERN, i).cast("int")
+    def clock(pos):
+        return F.substring(t, pos, 2).cast("int")
 
     return F.when(
         ok,
-        F.try_make_timestamp_ntz(dpart(3), dpart(2), dpart(1), tpart(1), tpart(2), tpart(3)),
+        F.try_make_timestamp_ntz(F.get(parts, 2).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 0).cast("int"),
+                                 clock(1), clock(4), clock(7)),
     )

@@ -171,22 +171,27 @@ def leaf_path_units(size, exists, max_depth: int):
 def path_sums(X, feature, split, units, max_depth: int):
     """Summed path-length units over the trees of one forest for rows X (n, d).
 
-    feature, split, units: (T, nn). Returns (n,) int64.
+    feature, split, units: (T, nn). Returns (n,) int64. All lookups are flat
+    `take`s into raveled arrays.
     """
-    n = X.shape[0]
-    T = feature.shape[0]
+    n, d = X.shape
+    T, nn = feature.shape
     if n == 0:
         return np.zeros(0, dtype=np.int64)
-    trees = np.arange(T)[:, None]
-    cols = np.arange(n)[None, :]
+    feat = feature.astype(np.int64).ravel()
+    spl = split.ravel()
+    xs = np.ascontiguousarray(X, dtype=np.float64).ravel()
+    base = (np.arange(T, dtype=np.int64) * nn)[:, None]  # (T, 1)
+    row_off = (np.arange(n, dtype=np.int64) * d)[None, :]  # (1, n)
     node = np.ones((T, n), dtype=np.int64)
     for _ in range(max_depth):
-        f = feature[trees, node]
+        flat = base + node
+        f = np.take(feat, flat)
         internal = f >= 0
-        xv = X[cols, np.maximum(f, 0)]
-        right = xv >= split[trees, node]
+        xv = np.take(xs, row_off + np.maximum(f, 0))
+        right = xv >= np.take(spl, flat)
         node = np.where(internal, 2 * node + right, node)
-    return units[trees, node].sum(axis=0)
+    return np.take(units.ravel(), base + node).sum(axis=0)
 
 
 def scores_from_units(total_units, num_trees: int, psi: int):

@@ -22,7 +22,7 @@ from voltsift.operators import cleaning, reports, selection
 from voltsift.operators.forest import IsolationForest, IsolationForestModel, fit_forests, fit_score_groups
 from voltsift.operators.thresholds import contamination_k
 from voltsift.plans.readings import readings
-from voltsift.session import read_table, scratch_path
+from voltsift.session import materialize, read_table, scratch_path
 
 DETECT_COLUMNS = ("meter_id", "ID", "ts", "features", "anomalyScore", "prediction")
 # Start of the second half of 2023: models train on readings before it and score the rest.
@@ -66,8 +66,13 @@ def whole_table_estimator(contamination=0.1, max_depth: int | None = 4, seed: in
                            contamination=contamination, seed=seed)
 
 
+def usable_table(df: DataFrame) -> DataFrame:
+    """Usable readings (meter, ID, ts, features), written once for the several passes of a fit."""
+    return materialize(cleaning.usable_readings(df), "usable")
+
+
 def _whole_table(df: DataFrame, contamination, max_depth, seed, keep_features=False) -> DataFrame:
-    usable = cleaning.usable_readings(df)
+    usable = usable_table(df)
     model = whole_table_estimator(contamination, max_depth, seed).fit(usable)
     scored = model.transform(usable)
     out = scored.select(
@@ -95,7 +100,7 @@ def fit_forest(spark: SparkSession, tables_dir: str, max_depth: int | None = 4,
 
 def training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fitted meter model: rows trained on and rows it flagged."""
-    usable = cleaning.usable_readings(readings(spark, tables_dir))
+    usable = usable_table(readings(spark, tables_dir))
     model = whole_table_estimator().fit(usable)
     return model.summary.select("meter_id", F.col("num_rows").cast("long"), F.col("num_anomalies").cast("long"))
 
@@ -106,7 +111,7 @@ def _model_path(spark: SparkSession, name: str) -> str:
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit per-meter models, save them, load them back, and score with both copies side by side."""
-    usable = cleaning.usable_readings(readings(spark, tables_dir))
+    usable = usable_table(readings(spark, tables_dir))
     model = whole_table_estimator().fit(usable)
     path = _model_path(spark, "roundtrip")
     model.save(path)
@@ -121,7 +126,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_first_half(spark: SparkSession, tables_dir: str, path: str | None = None) -> str:
     """Fit each meter's model on its usable readings before 2023-07-01 and store it; returns the path."""
-    usable = cleaning.usable_readings(readings(spark, tables_dir))
+    usable = usable_table(readings(spark, tables_dir))
     train = usable.where(F.col("ts") < F.lit(SPLIT_INSTANT))
     model = whole_table_estimator().fit(train)
     path = path or _model_path(spark, "first-half")

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table `name` stored as `<tables_dir>/<name>.parquet`."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read table `name` stored as `<tables_dir>/<name>.parquet`.
+
+    A table that arrives in fewer scan splits than there are cores (a small
+    file with one row group) is spread round-robin, so that row-level parsing
+    runs on every core; large tables keep their scan splits.
+    """
+    return spread(spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -69,3 +74,18 @@ def read_or_none_path(spark: SparkSession, path: str):
     from voltsift.sources.tables import read_or_none
 
     return read_or_none(spark, path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    For inputs that several passes reuse (fitting, thresholds, scoring): the
+    passes read compact columns instead of recomputing the parsing, and the
+    lineage is cut, so a lost executor costs a re-read, not a recomputation.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
