@@ -226,3 +226,10 @@ def upsert_readings(spark: SparkSession, tables_dir: str, target: str | None = N
     for b in batches + [batches[-2]]:
         version = upsert_batch(spark, b, target, quarantine)
     return spark.read.parquet(version).select(*UPSERT_COLUMNS)
+
+# Valid messages collapsed to the smallest message_id per (meter_id, ts): the stored readings after ingest.
+INGEST_METER_MESSAGES_SQL = f"""WITH parsed AS ({PARSE_METER_MESSAGES_SQL})
+SELECT meter_id, ts, message_id, version, global_active_power, global_reactive_power, voltage, global_intensity,
+  sub_metering_1, sub_metering_2, sub_metering_3, received_at
+FROM parsed WHERE valid
+QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY message_id) = 1"""
