@@ -54,7 +54,7 @@ def test_forest_laws_and_planted_outlier():
     assert not np.array_equal(other["split"], f["split"])
 
 
-def test_toy_points_from_the_notebooks():
+def test_four_point_example_flags_the_origin():
     X = np.array([[0, 0], [7, 9], [9, 8], [8, 9]], dtype=float)
     f = K.fit_forest_arrays(X, np.arange(4), 1, 42, 100, 256, None)
     s = K.scores_from_units(K.path_sums(X, f["feature"], f["split"], f["units"], f["depth"]), 100, f["psi"])

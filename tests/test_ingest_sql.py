@@ -1,4 +1,4 @@
-"""Loading and file jobs compared with their reference SQL."""
+"""Loading and file jobs compared with their SQL that restates its result."""
 
 from __future__ import annotations
 

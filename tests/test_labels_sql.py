@@ -1,4 +1,4 @@
-"""Labelling and report jobs compared with their reference SQL."""
+"""Labelling and report jobs compared with their SQL that restates its result."""
 
 from __future__ import annotations
 

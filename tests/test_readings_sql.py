@@ -1,4 +1,4 @@
-"""Reading jobs compared with their reference SQL on the sf0.01 tables and the odd-rows tables."""
+"""Reading jobs compared with their SQL that restates its result on the sf0.01 tables and the odd-rows tables."""
 
 from __future__ import annotations
 

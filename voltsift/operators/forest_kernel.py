@@ -354,25 +354,59 @@ def fit_score_small_windows(Xw, group_keys, seed: int, num_trees: int, depth: in
     live_row = np.ones((g, T, n), dtype=bool)  # row still in a node that may split
     total = np.zeros((g, n), dtype=np.int64)
     base_depth = 0
+    sv_all = sv_flat.ravel()
+    below_all = below_flat.reshape(g * d * (n + 1), d)
     for level in range(depth + 1):
         L = 2 ** level
         K = T * L
-        Mk = M.reshape(g, K, d)
-        cnt = np.bitwise_count(Mk[..., 0]).astype(np.int64)  # (g, K)
-        if level == depth:
-            can = np.zeros(cnt.shape, dtype=bool)
-        else:
-            nz = Mk != 0
-            lo_r = np.where(nz, _low_bit_index(Mk), 0)
-            hi_r = np.where(nz, _high_bit_index(Mk), 0)
-            lo = np.take_along_axis(sv_flat, (lo_r + feat_off).reshape(g, K * d), axis=1).reshape(g, K, d)
-            hi = np.take_along_axis(sv_flat, (hi_r + feat_off).reshape(g, K * d), axis=1).reshape(g, K, d)
-            nonconst = hi > lo
-            m = nonconst.sum(axis=2)
-            can = m >= 1
+        Mk = M.reshape(g * K, d)
+        cnt = np.bitwise_count(Mk[:, 0]).astype(np.int64)  # (g*K,)
+        can = np.zeros(g * K, dtype=bool)
+        if level < depth:
+            # Only nodes holding two or more rows can split; work on those alone.
+            live = np.nonzero(cnt >= 2)[0]
+            if live.size:
+                Ml = Mk[live]  # (nl, d)
+                w_of = live // K
+                lo_r = _low_bit_index(Ml)
+                hi_r = _high_bit_index(Ml)
+                base_w = (w_of * (d * n))[:, None] + feat_off[0]  # (nl, d)
+                lo = np.take(sv_all, base_w + lo_r)
+                hi = np.take(sv_all, base_w + hi_r)
+                nonconst = hi > lo
+                m = nonconst.sum(axis=1)
+                ok = m >= 1
+                live, Ml, w_of, lo, hi, nonconst, m = live[ok], Ml[ok], w_of[ok], lo[ok], hi[ok], nonconst[ok], m[ok]
+                if live.size:
+                    tree = (live % K) // L
+                    node_id = (live % L).astype(np.uint64) + np.uint64(L)
+                    with np.errstate(over="ignore"):
+                        k1 = mix64(keys[w_of, tree] + node_id * _GOLDEN)
+                        k2 = mix64(k1 ^ _M2)
+                    u1, u2 = unit_uniform(k1), unit_uniform(k2)
+                    pick = np.minimum((u1 * m).astype(np.int64), m - 1)
+                    cum = np.cumsum(nonconst, axis=1)
+                    f = np.argmax(nonconst & (cum == (pick + 1)[:, None]), axis=1)
+                    r_ = np.arange(live.size)
+                    flo, fhi = lo[r_, f], hi[r_, f]
+                    sp = flo + u2 * (fhi - flo)
+                    # t = number of window rows with value < sp in feature f (lower-bound search).
+                    base = w_of * (d * n) + f * n
+                    lo_i = np.zeros(live.size, dtype=np.int64)
+                    hi_i = np.full(live.size, n, dtype=np.int64)
+                    for _ in range(log_n):
+                        mid = (lo_i + hi_i) // 2
+                        v = np.take(sv_all, base + np.minimum(mid, n - 1))
+                        less = (mid < hi_i) & (v < sp)
+                        lo_i = np.where(less, mid + 1, lo_i)
+                        hi_i = np.where(less | (mid >= hi_i), hi_i, mid)
+                    sel = below_all[w_of * (d * (n + 1)) + f * (n + 1) + lo_i]  # (nl, d)
+                    can[live] = True
+                    left_l = Ml & sel
+                    right_l = Ml & ~sel
         # Rows whose node stops here add its path length: depth + c(size).
-        units = np.rint((level + c_factor(cnt)) * PATH_UNIT).astype(np.int64)  # (g, K)
-        stop = ~can
+        units = np.rint((level + c_factor(cnt)) * PATH_UNIT).astype(np.int64).reshape(g, K)
+        stop = (~can).reshape(g, K)
         node_flat = (np.arange(T, dtype=np.int32)[None, :, None] * L + local).reshape(g, T * n)
         row_stop = np.take_along_axis(stop, node_flat, axis=1).reshape(g, T, n) & live_row
         row_units = np.take_along_axis(units, node_flat, axis=1).reshape(g, T, n)
@@ -380,36 +414,15 @@ def fit_score_small_windows(Xw, group_keys, seed: int, num_trees: int, depth: in
         live_row &= ~row_stop
         if not can.any():
             break
-        node_ids = np.tile(np.arange(L, 2 * L, dtype=np.uint64), T)[None, :]
-        with np.errstate(over="ignore"):
-            k1 = mix64(np.repeat(keys, L, axis=1) + node_ids * _GOLDEN)
-            k2 = mix64(k1 ^ _M2)
-        u1, u2 = unit_uniform(k1), unit_uniform(k2)
-        pick = np.minimum((u1 * m).astype(np.int64), np.maximum(m - 1, 0))
-        cum = np.cumsum(nonconst, axis=2)
-        f = np.argmax(nonconst & (cum == (pick + 1)[..., None]), axis=2)  # (g, K)
-        flo = np.take_along_axis(lo, f[..., None], axis=2)[..., 0]
-        fhi = np.take_along_axis(hi, f[..., None], axis=2)[..., 0]
-        sp = flo + u2 * (fhi - flo)
-        # t = number of window rows with value < sp in feature f (lower-bound search).
-        base = f * n
-        lo_i = np.zeros(f.shape, dtype=np.int64)
-        hi_i = np.full(f.shape, n, dtype=np.int64)
-        for _ in range(log_n):
-            mid = (lo_i + hi_i) // 2
-            v = np.take_along_axis(sv_flat, base + np.minimum(mid, n - 1), axis=1)
-            less = (mid < hi_i) & (v < sp)
-            lo_i = np.where(less, mid + 1, lo_i)
-            hi_i = np.where(less | (mid >= hi_i), hi_i, mid)
-        sel = np.take_along_axis(below_flat, (f * (n + 1) + lo_i)[..., None], axis=1)  # (g, K, d)
-        cm = can[..., None]
-        left = np.where(cm, Mk & sel, 0).reshape(g, T, L, d)
-        right = np.where(cm, Mk & ~sel, 0).reshape(g, T, L, d)
+        left = np.zeros((g * K, d), dtype=np.uint64)
+        right = np.zeros((g * K, d), dtype=np.uint64)
+        left[live] = left_l
+        right[live] = right_l
         nxt = np.empty((g, T, 2 * L, d), dtype=np.uint64)
-        nxt[:, :, 0::2] = left
-        nxt[:, :, 1::2] = right
+        nxt[:, :, 0::2] = left.reshape(g, T, L, d)
+        nxt[:, :, 1::2] = right.reshape(g, T, L, d)
         # Route rows: left when the left child's rank-0 mask holds the row's bit.
-        lmask = np.take_along_axis(left[..., 0].reshape(g, K), node_flat, axis=1).reshape(g, T, n)
+        lmask = np.take_along_axis(left[:, 0].reshape(g, K), node_flat, axis=1).reshape(g, T, n)
         in_left = ((lmask >> rank0) & _ONE).astype(np.int32)
         local = 2 * local + 1 - in_left
         M = nxt

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltsift.operators import cleaning
 from voltsift.plans.readings import readings
-from voltsift.plans.reference_sql import READING_TS
+from voltsift.plans.sql_fragments import READING_TS
 from voltsift.schema import READING_COLUMNS, READINGS_SCHEMA
 from voltsift.session import read_table, scratch_path
 from voltsift.sources import messages as msg
@@ -21,7 +21,7 @@ from voltsift.sources.tables import append_new_keys, export_csv, path_exists, re
 
 LOADED_COLUMNS = ("upload_id", "line_no", "ID") + READING_COLUMNS[1:]
 
-# Reference SQL: what each job returns, restated over the tables as views.
+# SQL restating what each job returns, over the tables registered as views.
 _SPLIT_LINES = """lines AS (SELECT *, regexp_replace(line, '\\r$', '') AS clean FROM reading_lines WHERE line_no <> 1),
 data AS (SELECT *, list_transform(string_split(clean, ','), lambda x: trim(x)) AS f FROM lines WHERE trim(clean) <> '')"""
 

@@ -16,14 +16,14 @@ from voltsift.operators import cleaning, reports
 from voltsift.operators.joins import join_small
 from voltsift.operators.thresholds import approx_kth_smallest, group_k, kth_smallest, label_above
 from voltsift.plans.readings import readings, stand_in_scores
-from voltsift.plans.reference_sql import (
+from voltsift.plans.sql_fragments import (
     CHANNEL_ROWS, CHANNEL_VALUE, COMPLETE, LABELED, TYPED_READINGS, USABLE, rate_sql,
 )
 from voltsift.schema import CHANNELS
 
 LABEL_COLUMNS = ("meter_id", "ID", "score", "threshold", "prediction")
 
-# Reference SQL: what each job returns, restated over the tables as views.
+# SQL restating what each job returns, over the tables registered as views.
 _LABELED = f"WITH {TYPED_READINGS}, {COMPLETE}, {USABLE}, {LABELED}"
 LABEL_BY_CONTAMINATION_SQL = f"{_LABELED} SELECT meter_id, ID, score, threshold, prediction FROM labeled"
 ANOMALY_RATE_SQL = f"""{_LABELED},

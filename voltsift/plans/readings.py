@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from voltsift.functions.features import all_present, as_double
 from voltsift.operators import cleaning, reports, selection
 from voltsift.schema import CHANNELS
-from voltsift.plans.reference_sql import ALL_PRESENT as ALL_PRESENT_SQL
-from voltsift.plans.reference_sql import CHANNEL_ROWS, CHANNEL_VALUE, COMPLETE, READING_TS, TYPED_READINGS
-from voltsift.plans.reference_sql import ROW_SUM as ROW_SUM_SQL
+from voltsift.plans.sql_fragments import ALL_PRESENT as ALL_PRESENT_SQL
+from voltsift.plans.sql_fragments import CHANNEL_ROWS, CHANNEL_VALUE, COMPLETE, READING_TS, TYPED_READINGS
+from voltsift.plans.sql_fragments import ROW_SUM as ROW_SUM_SQL
 from voltsift.session import read_table
 
-# Reference SQL: what each job returns, restated over the tables as views.
+# SQL restating what each job returns, over the tables registered as views.
 PARSE_TIMESTAMPS_SQL = f"SELECT ID, meter_id, {READING_TS} AS ts FROM power_readings"
 COMPLETE_READINGS_SQL = f"""WITH {TYPED_READINGS}, {COMPLETE}
 SELECT ID, meter_id, ts, global_active_power, global_reactive_power, voltage, global_intensity,

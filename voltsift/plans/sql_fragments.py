@@ -1,6 +1,6 @@
-"""Shared fragments of the reference SQL that restates what the reading jobs return.
+"""Shared fragments of the SQL that restates what the reading jobs return.
 
-The reference SQL is plain SQL over the tables registered as views under their
+This SQL is plain SQL over the tables registered as views under their
 own names; tests run it on an independent engine and compare results with the
 Spark jobs. These fragments spell out the row rules once.
 """
