@@ -147,3 +147,18 @@ def test_exact_threshold_with_hot_group_and_ties(spark):
     k = len(v) - len(v) // 10
     lo, hi = v[max(0, k - 1 - 200)], v[min(len(v) - 1, k - 1 + 200)]
     assert lo <= approx["hot"] <= hi
+
+
+def test_chunked_scoring_equals_broadcast_scoring(spark):
+    from voltsift.operators.forest import score_rows
+
+    rng = np.random.default_rng(11)
+    df = _rows(spark, {"hot": rng.random((2500, 7)), "cold": rng.random((300, 7)), "lone": rng.random((1, 7))})
+    nodes = fit_forests(df, ["meter_id"], num_trees=30, max_samples=128).cache()
+    wide = score_rows(df, nodes, ["meter_id"], num_trees=30)
+    chunked = score_rows(df, nodes, ["meter_id"], num_trees=30, broadcast_nodes=0, chunk_rows=400)
+    a = wide.select("ID", "anomalyScore").toPandas().sort_values("ID").reset_index(drop=True)
+    b = chunked.select("ID", "anomalyScore").toPandas().sort_values("ID").reset_index(drop=True)
+    assert len(a) == len(b) == 2801
+    assert a["anomalyScore"].isna().sum() == 1
+    assert np.array_equal(a["anomalyScore"].fillna(-1).to_numpy(), b["anomalyScore"].fillna(-1).to_numpy())

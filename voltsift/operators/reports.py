@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voltsift.functions.features import all_present, as_double
 from voltsift.functions.rates import percent_two_decimals
+from voltsift.operators.joins import join_small
 from voltsift.schema import CHANNEL_LABELS, CHANNELS
 
 
@@ -105,7 +106,7 @@ def score_histogram(
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
     width = F.col("_hi") - F.col("_lo")
-    binned = valid.join(rng, list(by)).select(
+    binned = join_small(valid, rng, list(by)).select(
         *by,
         F.least(F.floor((s - F.col("_lo")) / width * bins), F.lit(bins - 1)).cast("int").alias("bin"),
     )
