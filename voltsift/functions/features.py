@@ -46,3 +46,10 @@ def normalized_features(channels: Sequence[str] = CHANNELS) -> Column:
 def raw_features(channels: Sequence[str] = CHANNELS) -> Column:
     """The measurements as array<double>, without normalisation; null if one is missing."""
     return F.when(all_present(channels), F.array(*[as_double(c) for c in channels]))
+
+
+def as_ml_vector(features) -> Column:
+    """An array<double> feature column as a Spark ML dense vector, for MLlib estimators."""
+    from pyspark.ml.functions import array_to_vector
+
+    return array_to_vector(F.col(features) if isinstance(features, str) else features)

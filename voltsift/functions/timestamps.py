@@ -48,3 +48,12 @@ def reading_timestamp(date, time) -> Column:
         F.try_make_timestamp_ntz(F.get(parts, 2).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 0).cast("int"),
                                  clock(1), clock(4), clock(7)),
     )
+
+
+def time_of_day(time) -> Column:
+    """Clock text HH:mm:ss from a Time column: trimmed text as is, or the clock part of a
+    timestamp (databases hand a TIME column to Spark as a timestamp on 1970-01-01)."""
+    c = _as_col(time)
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
+        F.coalesce(F.date_format(F.try_to_timestamp(c.cast("string")), "HH:mm:ss"), F.trim(c.cast("string")))
+    )

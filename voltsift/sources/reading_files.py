@@ -72,3 +72,33 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
     return rejected_lines(lines).withColumn(
         "reason", F.concat(F.lit("expected 9 fields, found "), F.col("field_count").cast("string"))
     )
+
+
+def conform_readings(df: DataFrame) -> DataFrame:
+    """Cast text measurement columns to their stored types; text that does not convert becomes null.
+
+    Date and Time stay text. Works on any DataFrame holding the nine CSV fields.
+    """
+    cols = []
+    for name in df.columns:
+        if name in CHANNEL_TYPES:
+            cols.append(measurement(F.trim(F.col(name).cast("string")), name).alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)
+
+
+def read_readings_csv(spark, path: str, sep: str = ",", null_value: str = "?") -> DataFrame:
+    """Read readings CSV files: a header line, then nine positional fields per line.
+
+    Fields are read as text under a declared schema (leading spaces skipped,
+    `null_value` read as null) and then conformed to the stored types.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("Date", "Time") + CHANNELS])
+    raw = (spark.read.schema(schema)
+           .options(header="true", sep=sep, nullValue=null_value, ignoreLeadingWhiteSpace="true",
+                    ignoreTrailingWhiteSpace="true", mode="PERMISSIVE")
+           .csv(path))
+    return conform_readings(raw)
