@@ -17,7 +17,7 @@ from voltsift.schema import READING_COLUMNS, READINGS_SCHEMA
 from voltsift.session import read_table, scratch_path
 from voltsift.sources import messages as msg
 from voltsift.sources import reading_files as rf
-from voltsift.sources.tables import append_new_keys, export_csv, path_exists, read_csv, read_or_none, write_by_day
+from voltsift.sources.tables import append_new_keys, export_csv, read_csv, read_or_none, write_by_day
 
 LOADED_COLUMNS = ("upload_id", "line_no", "ID") + READING_COLUMNS[1:]
 
@@ -177,30 +177,31 @@ def export_readings_csv(spark: SparkSession, tables_dir: str, path: str | None =
 UPSERT_COLUMNS = ("meter_id", "ts", "ID") + READING_COLUMNS[2:]
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, quarantine: str) -> str:
-    """Merge a batch of readings into the keyed table at `target`; returns the new version's path.
+def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, quarantine: str) -> None:
+    """Merge a batch of readings into the keyed table at `target`, partitioned by reading day.
 
     Key (meter_id, ts); the row with the greatest (received_at, ID) wins, so
     the result depends neither on batch order nor on repeats. Rows without a
-    valid time go to `quarantine`. The merged table is written as a new
-    version folder beside the old one and `target/_current` names it.
+    valid time go to `quarantine`. Only the days the batch touches are read
+    and rewritten: their merged rows are staged under the checkpoint folder,
+    then replace those day partitions (dynamic partition overwrite). A rerun
+    after a stop merges the same rows again and writes the same result.
     """
     typed = cleaning.with_ts(batch)
     typed.where(F.col("ts").isNull()).select(*READING_COLUMNS).write.mode("append").parquet(quarantine)
-    fresh = typed.where(F.col("ts").isNotNull()).select(*UPSERT_COLUMNS)
-    current = _current_version(spark, target)
-    merged_in = fresh if current is None else spark.read.parquet(current).select(*UPSERT_COLUMNS).unionByName(fresh)
-    merged = cleaning.latest_versions(merged_in).select(*UPSERT_COLUMNS)
-    version = f"{target}/v-{uuid.uuid4().hex}"
-    merged.write.parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(f"{target}/_current")
-    return version
-
-
-def _current_version(spark: SparkSession, target: str) -> str | None:
-    if not path_exists(spark, f"{target}/_current"):
-        return None
-    return spark.read.text(f"{target}/_current").first()[0]
+    fresh = typed.where(F.col("ts").isNotNull()).select(*UPSERT_COLUMNS).withColumn("day", F.to_date("ts"))
+    days = [r[0] for r in fresh.select("day").distinct().collect()]
+    if not days:
+        return
+    current = read_or_none(spark, target)
+    merged_in = fresh
+    if current is not None:
+        merged_in = current.where(F.col("day").isin(days)).select(*UPSERT_COLUMNS, "day").unionByName(fresh)
+    merged = cleaning.latest_versions(merged_in).select(*UPSERT_COLUMNS, "day")
+    stage = scratch_path(spark, "upsert-stage", uuid.uuid4().hex)
+    merged.write.parquet(stage)
+    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(target))
 
 
 def upsert_readings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -222,10 +223,9 @@ def upsert_readings(spark: SparkSession, tables_dir: str, target: str | None = N
         batches.append(df.where(cond))
         lo = hi
     batches.append(df.where(F.col("received_at") >= F.lit(lo)))
-    version = None
     for b in batches + [batches[-2]]:
-        version = upsert_batch(spark, b, target, quarantine)
-    return spark.read.parquet(version).select(*UPSERT_COLUMNS)
+        upsert_batch(spark, b, target, quarantine)
+    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
 
 # Valid messages collapsed to the smallest message_id per (meter_id, ts): the stored readings after ingest.
 INGEST_METER_MESSAGES_SQL = f"""WITH parsed AS ({PARSE_METER_MESSAGES_SQL})
