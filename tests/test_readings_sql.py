@@ -21,6 +21,7 @@ CASES = [
     (R.reading_counts, R.READING_COUNTS_SQL),
     (R.channel_series, R.CHANNEL_SERIES_SQL),
     (R.channel_envelope, R.CHANNEL_ENVELOPE_SQL),
+    (R.meter_registry_check, R.METER_REGISTRY_CHECK_SQL),
 ]
 
 

@@ -151,3 +151,39 @@ def stand_in_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     df = cleaning.usable_readings(readings(spark, tables_dir))
     return df.select("meter_id", "ID", "ts", F.col("features")[0].alias("score"))
+
+
+METER_REGISTRY_CHECK_SQL = f"""WITH t AS (SELECT meter_id, {READING_TS} AS ts FROM power_readings),
+m AS (SELECT * FROM meters)
+SELECT t.meter_id, bool_or(m.meter_id IS NOT NULL) AS registered, any_value(lower(trim(m.meter_kind))) AS meter_kind,
+  count(*) AS readings, count(*) FILTER (WHERE t.ts IS NULL) AS bad_time,
+  count(*) FILTER (WHERE CAST(t.ts AS DATE) < m.installed_on) AS before_install,
+  count(*) FILTER (WHERE CAST(t.ts AS DATE) > m.retired_on) AS after_retire
+FROM t LEFT JOIN m ON t.meter_id = m.meter_id GROUP BY t.meter_id"""
+
+
+def meter_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter of the readings: whether the registry knows it, its kind (trimmed, lower case),
+    and its readings without a valid time, before installation or after retirement.
+
+    Readings are first counted per meter and day (map-side), so only that small
+    table meets the registry.
+    """
+    per_day = cleaning.with_ts(readings(spark, tables_dir)).groupBy("meter_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    meters = read_table(spark, tables_dir, "meters").select(
+        "meter_id", F.lower(F.trim("meter_kind")).alias("meter_kind"), "installed_on", "retired_on",
+        F.lit(True).alias("_known"))
+    joined = per_day.join(meters, "meter_id", "left")
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
+
+    return joined.groupBy("meter_id").agg(
+        F.coalesce(F.max("_known"), F.lit(False)).alias("registered"),
+        F.max("meter_kind").alias("meter_kind"),
+        F.sum("n").cast("long").alias("readings"),
+        rows_where(F.col("day").isNull()).alias("bad_time"),
+        rows_where(F.col("day") < F.col("installed_on")).alias("before_install"),
+        rows_where(F.col("day") > F.col("retired_on")).alias("after_retire"),
+    )
