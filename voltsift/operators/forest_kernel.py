@@ -322,6 +322,16 @@ def _high_bit_index(m):
     return np.bitwise_count(x).astype(np.int32) - 1
 
 
+def _add_rows(total, windows, masks, units, n, chunk=65536):
+    """Add `units` of each node to every row whose bit is set in the node's mask."""
+    for lo in range(0, len(windows), chunk):
+        w = windows[lo:lo + chunk]
+        bits = np.unpackbits(masks[lo:lo + chunk].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :n]
+        contrib = bits * units[lo:lo + chunk, None]
+        uw, starts = np.unique(w, return_index=True)
+        total[uw] += np.add.reduceat(contrib, starts, axis=0)
+
+
 def fit_score_small_windows(Xw, group_keys, seed: int, num_trees: int, depth: int):
     """Fit and self-score one forest per window; all windows have the same n <= 64 rows.
 
@@ -349,10 +359,7 @@ def fit_score_small_windows(Xw, group_keys, seed: int, num_trees: int, depth: in
 
     full = np.uint64(0xFFFFFFFFFFFFFFFF) if n == 64 else np.uint64((1 << n) - 1)
     M = np.full((g, T, d), full, dtype=np.uint64)  # masks of the current level's nodes
-    rank0 = rank[:, :, 0].astype(np.uint64)[:, None, :]  # (g, 1, n)
-    local = np.zeros((g, T, n), dtype=np.int32)  # each row's node index within its level
-    live_row = np.ones((g, T, n), dtype=bool)  # row still in a node that may split
-    total = np.zeros((g, n), dtype=np.int64)
+    total_by_rank0 = np.zeros((g, n), dtype=np.int64)  # path sums by each row's rank in feature 0
     base_depth = 0
     sv_all = sv_flat.ravel()
     below_all = below_flat.reshape(g * d * (n + 1), d)
@@ -404,14 +411,11 @@ def fit_score_small_windows(Xw, group_keys, seed: int, num_trees: int, depth: in
                     can[live] = True
                     left_l = Ml & sel
                     right_l = Ml & ~sel
-        # Rows whose node stops here add its path length: depth + c(size).
-        units = np.rint((level + c_factor(cnt)) * PATH_UNIT).astype(np.int64).reshape(g, K)
-        stop = (~can).reshape(g, K)
-        node_flat = (np.arange(T, dtype=np.int32)[None, :, None] * L + local).reshape(g, T * n)
-        row_stop = np.take_along_axis(stop, node_flat, axis=1).reshape(g, T, n) & live_row
-        row_units = np.take_along_axis(units, node_flat, axis=1).reshape(g, T, n)
-        total += np.where(row_stop, row_units, 0).sum(axis=1)
-        live_row &= ~row_stop
+        # Nodes that stop here hold their rows for good: each such row adds depth + c(size).
+        term = np.nonzero(~can & (cnt > 0))[0]
+        if term.size:
+            units = np.rint((level + c_factor(cnt[term])) * PATH_UNIT).astype(np.int64)
+            _add_rows(total_by_rank0, term // K, Mk[term, 0], units, n)
         if not can.any():
             break
         left = np.zeros((g * K, d), dtype=np.uint64)
@@ -421,11 +425,7 @@ def fit_score_small_windows(Xw, group_keys, seed: int, num_trees: int, depth: in
         nxt = np.empty((g, T, 2 * L, d), dtype=np.uint64)
         nxt[:, :, 0::2] = left.reshape(g, T, L, d)
         nxt[:, :, 1::2] = right.reshape(g, T, L, d)
-        # Route rows: left when the left child's rank-0 mask holds the row's bit.
-        lmask = np.take_along_axis(left[:, 0].reshape(g, K), node_flat, axis=1).reshape(g, T, n)
-        in_left = ((lmask >> rank0) & _ONE).astype(np.int32)
-        local = 2 * local + 1 - in_left
         M = nxt
-    return total
+    return np.take_along_axis(total_by_rank0, rank[:, :, 0], axis=1)
 
 
