@@ -31,3 +31,19 @@ def test_no_row_at_a_time_python(spark, sf_small):
                detection.detect_latest(spark, sf_small)]:
         p = plan(df)
         assert "BatchEvalPython" not in p
+
+
+def test_no_cross_joins(spark, sf_small):
+    from voltsift.plans import ingest, windows
+
+    jobs = [
+        readings.parse_timestamps, readings.build_features, readings.latest_readings, readings.number_readings,
+        readings.dedupe_readings, readings.reading_quality_report, readings.channel_series, readings.channel_envelope,
+        readings.meter_registry_check, labels.label_by_contamination, labels.approx_label_by_contamination,
+        labels.score_histogram, labels.anomaly_readings, labels.channel_anomaly_overlay, detection.detect_latest,
+        detection.contamination_sweep, windows.sliding_window_members, windows.window_frames,
+        windows.sliding_channel_envelope, ingest.parse_reading_lines, ingest.parse_meter_messages,
+    ]
+    for job in jobs:
+        p = plan(job(spark, sf_small))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
