@@ -72,3 +72,16 @@ def test_cursor_replay_equals_sliding_rows(spark, sf_small):
     sliding = W.detect_sliding(spark, sf_small).where(F.col("cursor").between(3, 7))
     assert replay.count() > 0
     assert replay.exceptAll(sliding).count() == 0 and sliding.exceptAll(replay).count() == 0
+
+
+def test_window_flag_share_agrees_with_summaries(spark, sf_small):
+    share = {r["meter_id"]: r for r in W.window_flag_share(spark, sf_small).collect()}
+    summary = W.window_anomaly_summary(spark, sf_small).groupBy("meter_id").agg(
+        F.count("*").alias("w"), F.count_if(F.col("flagged") > 0).alias("fw")).collect()
+    verdicts = W.reading_verdicts(spark, sf_small).groupBy("meter_id").agg(
+        F.count("*").alias("r"), F.count_if(F.col("flagged_windows") > 0).alias("fr")).collect()
+    assert share
+    for s in summary:
+        assert (share[s["meter_id"]]["windows"], share[s["meter_id"]]["flagging_windows"]) == (s["w"], s["fw"])
+    for v in verdicts:
+        assert (share[v["meter_id"]]["readings"], share[v["meter_id"]]["flagged_readings"]) == (v["r"], v["fr"])
