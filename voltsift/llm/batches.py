@@ -41,6 +41,7 @@ def map_texts(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict
         for batch in batches:
             for part in slices(batch, size=size):
                 yield pa.RecordBatch.from_pydict(work(part), schema=arrow)
+            pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     return df.mapInArrow(run, schema)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Distinct words kept in each of the two generations of a worker's table (about 250 bytes a word).
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 
 
 class WordEncoder:

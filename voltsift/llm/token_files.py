@@ -72,7 +72,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         ids_file = offsets_file = id_file = None
         encoder = word_encoder(tokenizer_path)
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, size=2_000_000):
                 ids, counts = encoder.encode(piece.column("text"))
                 if ids_file is None:
                     store.create_dir(root, recursive=True)
@@ -86,6 +86,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 offsets_file.write((position + ends + np.arange(1, len(ends) + 1)).astype("<i8").tobytes())
                 id_file.write_batch(pa.record_batch([piece.column("doc_id")], ["doc_id"]))
                 position, docs_seen = position + len(ids) + len(ends), docs_seen + len(ends)
+            pa.default_memory_pool().release_unused()
         if docs_seen:
             ids_file.close(), offsets_file.close(), id_file.close()
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "name": [name], "dtype": [width],
