@@ -42,9 +42,12 @@ def _lstm(inputs: np.ndarray, recur: np.ndarray, kinds: np.ndarray, trace: bool
     table, recur = np.ascontiguousarray(inputs.T), np.ascontiguousarray(recur.T)
     h, c = np.zeros((n, rows), table.dtype), np.zeros((n, rows), table.dtype)
     outputs, gates, cells = np.empty((steps, n, rows), table.dtype), [], []
+    kinds, a = kinds.astype(np.intp), np.empty((4 * n, rows), table.dtype)
     for t in range(steps):
-        a = recur @ h
-        a += table.take(kinds[t], axis=1)
+        if trace:
+            a = np.empty_like(a)
+        np.take(table, kinds[t], axis=1, out=a, mode="clip")  # much faster than with checks
+        a += recur @ h
         np.tanh(a, out=a)
         open_ = a[:3 * n]
         open_ *= 0.5
