@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -340,12 +341,13 @@ def _keyed(dataset: DataFrame, by: list) -> tuple[DataFrame, list]:
     return dataset.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-class IsolationForest(Estimator, _ForestParams):
+class IsolationForest(Estimator, _ForestParams, DefaultParamsReadable, DefaultParamsWritable):
     """Isolation forest estimator; fits one forest per group of `groupCols` (one forest if empty).
 
     `contamination` is a share in [0, 1) or "auto" (fixed threshold 0.5).
     The fitted threshold of each group is the k-th smallest training score,
-    k = n - floor(n * contamination).
+    k = n - floor(n * contamination). The unfitted estimator can be saved and
+    loaded, alone or as a stage of a pipeline.
     """
 
     def __init__(self, **kwargs):

@@ -239,64 +239,6 @@ def fit_forest_arrays(X, ids, group_key: int, seed: int, num_trees: int, max_sam
             "units": units, "psi": psi, "depth": depth}
 
 
-def fit_score_windows(X, valid, group_keys, seed: int, num_trees: int, max_depth: int | None,
-                      max_samples: int = 256):
-    """Fit one forest per window on all its valid rows and score those rows.
-
-    For windows no larger than `max_samples` every tree uses every row.
-    X: (W, S, d), valid: (W, S), group_keys: (W,). Returns (W, S) scores (nan where invalid)
-    and the per-window row counts.
-    """
-    W, S, d = X.shape
-    n = valid.sum(axis=1)
-    if S > max_samples:
-        raise ValueError("windows larger than max_samples need per-tree sampling")
-    out = np.full((W, S), np.nan)
-    keys = tree_keys(seed, group_keys, num_trees)  # (W, T)
-    for n_val in np.unique(n):
-        sel = np.nonzero(n == n_val)[0]
-        if n_val < 2:
-            out[sel] = np.where(valid[sel], 0.5, np.nan)
-            continue
-        depth = depth_limit(int(n_val), max_depth)
-        # Pack the valid rows of each window to the front, in their original order.
-        order = np.argsort(~valid[sel], axis=1, kind="stable")[:, :n_val]
-        Xw = np.take_along_axis(X[sel], order[:, :, None], axis=1)  # (g, n, d)
-        g = len(sel)
-        Xt = np.broadcast_to(Xw[:, None], (g, num_trees, n_val, d)).reshape(g * num_trees, n_val, d)
-        vt = np.ones((g * num_trees, n_val), dtype=bool)
-        kt = keys[sel].reshape(-1)
-        feature, split, size, exists = grow(Xt, vt, kt, depth)
-        units = leaf_path_units(size, exists, depth)
-        nn = feature.shape[1]
-        feature = feature.reshape(g, num_trees, nn)
-        split = split.reshape(g, num_trees, nn)
-        units = units.reshape(g, num_trees, nn)
-        total = _path_sums_batched(Xw, feature, split, units, depth)
-        sc = scores_from_units(total, num_trees, int(n_val))
-        full = np.full((g, S), np.nan)
-        np.put_along_axis(full, order, sc, axis=1)
-        out[sel] = full
-    return out, n
-
-
-def _path_sums_batched(Xw, feature, split, units, max_depth):
-    """Path sums for g forests, each scoring its own rows. Xw: (g, n, d); forests (g, T, nn)."""
-    g, n, d = Xw.shape
-    T = feature.shape[1]
-    gi = np.arange(g)[:, None, None]
-    ti = np.arange(T)[None, :, None]
-    ri = np.arange(n)[None, None, :]
-    node = np.ones((g, T, n), dtype=np.int64)
-    for _ in range(max_depth):
-        f = feature[gi, ti, node]
-        internal = f >= 0
-        xv = Xw[gi, ri, np.maximum(f, 0)]
-        right = xv >= split[gi, ti, node]
-        node = np.where(internal, 2 * node + right, node)
-    return units[gi, ti, node].sum(axis=1)
-
-
 # ---------------------------------------------------------------------------
 # Small-window kernel: windows of at most 64 rows, every tree on every row.
 #

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltsift.operators.joins import join_small
+from voltsift.session import materialize
 
 # Percentile grid used to narrow large brackets, and the sketch accuracy.
 GRID_STEPS = 1000
@@ -33,7 +34,9 @@ def contamination_k(n: Column, contamination: float | str | Decimal) -> Column:
     q = Decimal(str(contamination))
     if not (Decimal(0) <= q < Decimal(1)):
         raise ValueError("contamination must lie in [0, 1)")
-    flagged = F.floor(n.cast("decimal(38,0)") * F.lit(q).cast("decimal(38,18)"))
+    # As many decimal places as q has (at most 18), so that the product is exact.
+    places = min(18, max(1, -q.as_tuple().exponent))
+    flagged = F.floor(n.cast("decimal(19,0)") * F.lit(str(q)).cast(f"decimal({places},{places})"))
     return (n - flagged).cast("long")
 
 
@@ -78,8 +81,9 @@ def kth_smallest(
         i_hi = F.least(F.ceil((p + margin) * GRID_STEPS), F.lit(GRID_STEPS)).cast("int")
         proposal = big.join(sketch, by).select(
             *by, "k", "_lo", "_hi", "_below", "_inside",
-            F.when(i_lo > 0, F.element_at("_q", i_lo + 1)).alias("_nlo"),
-            F.when(i_hi < GRID_STEPS, F.element_at("_q", i_hi + 1)).alias("_nhi"),
+            # An end that the grid doesn't move stays where it is.
+            F.coalesce(F.when(i_lo > 0, F.element_at("_q", i_lo + 1)), "_lo").alias("_nlo"),
+            F.coalesce(F.when(i_hi < GRID_STEPS, F.element_at("_q", i_hi + 1)), "_hi").alias("_nhi"),
         ).cache()
         # Exact counts for the proposed brackets.
         lo2, hi2 = F.col("_nlo"), F.col("_nhi")
@@ -103,11 +107,11 @@ def kth_smallest(
             F.when(ok, F.col("_ninside")).otherwise(F.least(F.col("_inside"), F.lit(exact_limit))).alias("_inside"),
         )
         small = state.join(big.select(*by), by, "left_anti")
-        new_state = small.unionByName(refined).cache()
-        new_state.count()
+        # Written out, so that the next round's plan starts from here.
+        refined_state = materialize(small.unionByName(refined), "brackets")
         state.unpersist()
         proposal.unpersist()
-        state = new_state
+        state = refined_state
 
     rows = _in_bracket(join_small(df, state, by), v)
     counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))

@@ -188,7 +188,11 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, quarantine:
     after a stop merges the same rows again and writes the same result.
     """
     typed = cleaning.with_ts(batch)
-    typed.where(F.col("ts").isNull()).select(*READING_COLUMNS).write.mode("append").parquet(quarantine)
+    untimed = typed.where(F.col("ts").isNull()).select(*READING_COLUMNS)
+    held = read_or_none(spark, quarantine, untimed.schema)
+    if held is not None:  # reapplying a batch adds nothing
+        untimed = untimed.join(held.select("ID"), "ID", "left_anti").select(*READING_COLUMNS)
+    untimed.write.mode("append").parquet(quarantine)
     fresh = typed.where(F.col("ts").isNotNull()).select(*UPSERT_COLUMNS).withColumn("day", F.to_date("ts"))
     days = [r[0] for r in fresh.select("day").distinct().collect()]
     if not days:

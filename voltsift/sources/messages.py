@@ -48,10 +48,10 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-# A finite decimal number, as JSON writes numbers (optional sign, fraction and exponent).
-NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A decimal number, as JSON or people write it (optional sign, fraction and exponent).
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Version 1 reading time.
-V1_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+V1_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 # Version 2 reading time: whole epoch milliseconds.
 MILLIS_PATTERN = r"^-?[0-9]{1,15}$"
 
@@ -60,7 +60,8 @@ PARSED_COLUMNS = ("message_id", "valid", "version", "meter_id", "ts") + CHANNELS
 
 def number(text: Column) -> Column:
     """Double from a JSON number or numeric string; null for anything else (including "NaN")."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+    value = F.when(text.rlike(NUMBER_PATTERN), F.trim(text).cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _v1_ts(text: Column) -> Column:
@@ -87,8 +88,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
     # from_json keeps the fields read before a syntax error; a payload counts
-    # only when all of it parses, as a JSON object.
-    whole = F.try_parse_json(F.col("payload")).isNotNull() & F.ltrim(F.col("payload")).startswith("{")
+    # only when all of it parses, as one JSON object. As the element of a list,
+    # a payload with text after its object doesn't parse or isn't alone.
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    whole = (listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+             & F.ltrim(F.col("payload")).startswith("{"))
     parsed = messages.select("message_id", "received_at", F.when(whole, j).alias("_j"))
     v = F.col("_j.v")
     version = F.when(v == "1", 1).when(v == "2", 2)

@@ -33,7 +33,8 @@ def measurement(text: Column, name: str) -> Column:
 
     Decimals round half up to their scale, as a string-to-decimal cast does.
     """
-    t = F.when((text != "") & (text != "?"), text)
+    # A cast alone would also read "1.5d" and "12f", which only program text writes that way.
+    t = F.when((text != "") & (text != "?") & ~text.rlike("[0-9.][dDfF]$"), text)
     return t.try_cast(CHANNEL_TYPES[name])
 
 

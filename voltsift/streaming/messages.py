@@ -2,11 +2,11 @@
 optionally scoring each new reading with its meter's stored model.
 
 Each micro-batch: parse both payload versions; send invalid messages to
-quarantine; collapse valid messages per (meter_id, ts) to the smallest
-message_id; drop keys the readings table already holds (only the days present
-in the batch are read); append the rest. Message ids grow with arrival, so the
-first stored copy of a reading is always its smallest message_id. A replayed
-batch finds its keys already stored and adds nothing.
+quarantine; merge valid messages into the readings table, which keeps for each
+(meter_id, ts) the message with the smallest message_id, in whatever order they
+arrive. Only the days present in the batch are read and rewritten. Every stored
+reading names the batch its meter and time first came in, so a replayed batch
+stores and scores the same readings again.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from voltsift.functions.features import normalized_features
 from voltsift.operators.forest import IsolationForestModel
 from voltsift.sources import messages as msg
-from voltsift.sources.tables import path_exists
+from voltsift.sources.tables import read_or_none
 from voltsift.schema import CHANNELS
+from voltsift.session import materialize
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -38,24 +39,30 @@ def messages_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Store one batch of messages; returns the readings newly added to `target`."""
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, quarantine: str) -> DataFrame:
+    """Merge one batch of messages into `target`; returns the stored readings that first came in this batch."""
     parsed = msg.parse_messages(batch).cache()
     bad = batch.join(parsed.where(~F.col("valid")).select("message_id"), "message_id", "left_semi")
     bad = bad.select("message_id", "received_at", msg.invalid_reason().alias("reason"))
-    if path_exists(spark, quarantine):
-        bad = bad.join(spark.read.parquet(quarantine).select("message_id"), "message_id", "left_anti")
+    held = read_or_none(spark, quarantine, bad.schema)
+    if held is not None:
+        bad = bad.join(held.select("message_id"), "message_id", "left_anti")
     bad.write.mode("append").parquet(quarantine)
 
-    first = msg.first_per_reading(parsed).withColumn("day", F.to_date("ts")).cache()
-    if path_exists(spark, target):
-        days = [r[0] for r in first.select("day").distinct().collect()]
-        stored = spark.read.parquet(target).where(F.col("day").isin(days)).select("meter_id", "ts")
-        first = first.join(stored, ["meter_id", "ts"], "left_anti")
-    new = first.select(*READING_COLUMNS, "day")
-    new.write.mode("append").partitionBy("day").parquet(target)
+    rest = [c for c in READING_COLUMNS if c not in ("meter_id", "ts")]
+    merged = msg.first_per_reading(parsed).select(*READING_COLUMNS, F.lit(batch_id).cast("long").alias("first_batch"),
+                                                  F.to_date("ts").alias("day"))
+    days = [r[0] for r in merged.select("day").distinct().collect()]
+    stored = read_or_none(spark, target, merged.schema)
+    if stored is not None:
+        merged = merged.unionByName(stored.where(F.col("day").isin(days)))
+    merged = merged.groupBy("meter_id", "ts", "day").agg(
+        F.min(F.struct(*rest)).alias("first"), F.min("first_batch").alias("first_batch"))
+    merged = materialize(merged.select("meter_id", "ts", "first.*", "first_batch", "day"), "messages")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(target))
     parsed.unpersist()
-    return new
+    return merged.where(F.col("first_batch") == batch_id)
 
 
 def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
@@ -69,7 +76,7 @@ def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
     model = IsolationForestModel.load(spark, model_path) if model_path else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = ingest_batch(spark, batch, target, quarantine)
+        new = ingest_batch(spark, batch, batch_id, target, quarantine)
         if model is None:
             return
         feats = new.withColumn("features", normalized_features()).where(F.col("features").isNotNull())

@@ -2,8 +2,9 @@
 
 Models (node tables and thresholds) are fitted on stored readings before a
 stream starts and loaded from storage; scoring is stateless, so each reading
-is scored once, in the batch it arrives in, and file sinks with checkpoints
-make every output row appear exactly once across restarts.
+is scored once, in the batch it arrives in. Each batch writes its results under
+its own id, so a batch that is replayed after a restart replaces them. Batches
+are scored as ordinary tables, which works for any number of models.
 """
 
 from __future__ import annotations
@@ -39,40 +40,37 @@ def _trigger(writer, available_now: bool):
 
 def start_scoring(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
                   available_now: bool = True):
-    """Score arriving readings with the stored models; append to the Parquet table at `out`."""
+    """Score arriving readings with the stored models; each batch goes to `out/batch=<id>`."""
     model = IsolationForestModel.load(spark, model_path)
-    scored = scored_later_readings(readings_stream(spark, source), model)
-    writer = scored.writeStream.outputMode("append").format("parquet").option("path", out) \
-        .option("checkpointLocation", checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        scored_later_readings(batch, model).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = readings_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now).start()
 
 
 def start_daily_counts(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
                        available_now: bool = True):
-    """Running per-meter, per-day counts of scored and flagged readings.
+    """Per-meter, per-day counts of scored and flagged readings, kept for each batch under `out/batch=<id>`.
 
-    A streaming aggregation without a watermark: a late reading updates its
-    own day however late it arrives. Each batch writes the full current
-    table under `out/batch=<id>`; the newest batch holds the result.
+    `daily_counts` adds them up, so a late reading counts for its own day however late it arrives.
     """
     model = IsolationForestModel.load(spark, model_path)
-    scored = scored_later_readings(readings_stream(spark, source), model)
-    counts = scored.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1.0).alias("flagged")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        counts = scored_later_readings(batch, model).groupBy("meter_id", F.to_date("ts").alias("day")).agg(
+            F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1.0).alias("flagged"))
+        counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = readings_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now).start()
 
 
-def latest_batch(spark: SparkSession, out: str) -> DataFrame:
-    """The table written by the newest batch under `out`."""
-    parts = spark.read.parquet(out)
-    newest = parts.agg(F.max("batch")).first()[0]
-    return parts.where(F.col("batch") == newest).drop("batch")
+def daily_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of all batches so far: meter_id, day, scored, flagged."""
+    return spark.read.parquet(out).groupBy("meter_id", "day").agg(
+        F.sum("scored").alias("scored"), F.sum("flagged").alias("flagged"))
 
 
 def start_latest_detection(spark: SparkSession, source: str, out: str, state: str, checkpoint: str,
