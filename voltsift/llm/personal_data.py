@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from voltsift.llm.batches import documents, id_type, map_texts
 from voltsift.llm.sequence_tagger import LINE_END, Tagger, character_kinds, train
 from voltsift.llm.spans import SPANS, span_digest
-from voltsift.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -77,7 +76,7 @@ def labelled_windows(text: str, width: int = SAMPLE_WIDTH) -> list[tuple[bytes,
 
 
 def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Tagger | None:
-    """Train on windows labelled by the exact patterns, from a sample of at most 4,000 documents and 3,000 windows.
+    """Train on windows labelled by the exact patterns, from a sample of at most 4,000 different texts and 3,000 windows.
 
     None if no document holds a number or an @.
     """
@@ -87,9 +86,12 @@ def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             return {"kinds": [w[0] for w in windows], "tags": [w[1] for w in windows]}
         return work
 
-    likely = documents(docs, id_col, text_col).where(F.col("text").rlike(LIKELY))
-    sample = materialize(likely.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).select("text"), "tagger-sample")
-    rows = (map_texts(sample, start, "kinds binary, tags binary").distinct()
+    likely = documents(docs, id_col, text_col).where(F.col("text").rlike(LIKELY)).withColumn("place", F.xxhash64("text"))
+    # The sample is the texts with the lowest hashes: only hashes are sorted, and texts stay where they are read.
+    last = likely.select("place").distinct().orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
+    if last is None:
+        return None
+    rows = (map_texts(likely.where(F.col("place") <= last).select("text"), start, "kinds binary, tags binary").distinct()
             .orderBy(F.xxhash64("kinds"), "kinds", "tags").limit(SAMPLE_WINDOWS).collect())
     if not rows:
         return None
