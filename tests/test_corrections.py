@@ -7,7 +7,7 @@ import json
 import os
 import random
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from voltsift.operators import forest, thresholds
@@ -83,6 +83,9 @@ def test_estimator_is_saved_alone_and_in_a_pipeline(spark, scratch_dir):
     want = one.fit(rows).transform(rows).select("ID", "anomalyScore", "prediction").orderBy("ID").collect()
     for again in (forest.IsolationForest.load(f"{scratch_dir}/one"), Pipeline.load(f"{scratch_dir}/flow")):
         assert again.fit(rows).transform(rows).select("ID", "anomalyScore", "prediction").orderBy("ID").collect() == want
+    Pipeline(stages=[one]).fit(rows).write().overwrite().save(f"{scratch_dir}/fitted")
+    fitted = PipelineModel.load(f"{scratch_dir}/fitted")
+    assert fitted.transform(rows).select("ID", "anomalyScore", "prediction").orderBy("ID").collect() == want
 
 
 def test_daily_counts_add_up_over_batches(spark, scratch_dir):

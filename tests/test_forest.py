@@ -110,7 +110,7 @@ def test_large_group_fit_uses_complete_pool_and_model_roundtrip(spark, scratch_d
     assert hot["prediction"].sum() <= 300
     path = f"{scratch_dir}/model"
     model.save(path)
-    loaded = IsolationForestModel.load(spark, path)
+    loaded = IsolationForestModel.load(path)
     assert not loaded.hasSummary and model.hasSummary
     again = loaded.transform(df).toPandas()
     m = scored.merge(again, on="ID", suffixes=("", "_loaded"))

@@ -17,14 +17,14 @@ Thresholds follow `voltsift.operators.thresholds`.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLReader, MLWritable, MLWriter)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,7 +75,7 @@ def fit_score_arrays(X, ids, group_key: int, seed: int, num_trees: int, max_samp
         return np.full(n, 0.5)
     psi = min(max_samples, n)
     depth = K.depth_limit(psi, max_depth)
-    if n <= 64 and n <= max_samples:
+    if n <= K.SMALL_WINDOW and n <= max_samples:
         units = K.fit_score_small_windows(X[None], np.array([group_key], dtype=np.uint64), seed, num_trees, depth)[0]
     else:
         f = K.fit_forest_arrays(X, ids, group_key, seed, num_trees, max_samples, max_depth)
@@ -100,12 +100,12 @@ def fit_score_groups(
     """Fit a forest per group, score the group's rows and flag its top share.
 
     For bounded groups only (each group is handled by one Python worker).
+    `contamination` is a share, or "auto" to flag scores above 0.5.
     Groups with fewer than two rows score 0.5 and are not flagged. Rows are
     ordered by `id_col` inside the group, so input order never matters.
     """
     by = list(by)
     keep = [c for c in keep if c not in by and c != id_col]
-    q_num, q_den = _fraction(contamination)
     in_fields = {f.name: f for f in df.schema.fields}
     out_schema = T.StructType(
         [in_fields[c] for c in by]
@@ -123,7 +123,7 @@ def fit_score_groups(
         n = len(scores)
         pred = np.zeros(n)
         if n >= 2:
-            thr = K.kth_threshold(scores, q_num, q_den)
+            thr = 0.5 if contamination == "auto" else K.kth_threshold(scores, *_fraction(contamination))
             pred = (scores > thr).astype(np.float64)
         out = pdf[cols].copy()
         out[score_col] = scores
@@ -376,8 +376,11 @@ class IsolationForest(Estimator, _ForestParams, DefaultParamsReadable, DefaultPa
         return model
 
 
-class IsolationForestModel(Model, _ForestParams):
-    """Fitted forests (a node table) and per-group thresholds."""
+class IsolationForestModel(Model, _ForestParams, MLReadable, MLWritable):
+    """Fitted forests (a node table) and per-group thresholds.
+
+    Can be saved and loaded alone or as a stage of a fitted pipeline.
+    """
 
     def __init__(self, nodes: DataFrame, thresholds: DataFrame | None, settings: dict):
         super().__init__()
@@ -421,18 +424,31 @@ class IsolationForestModel(Model, _ForestParams):
                               self.getOrDefault(self.predictionCol))
         return labeled if groups else labeled.drop(_ALL)
 
-    def save(self, path: str) -> None:
-        """Write the node table, the thresholds and the parameters under `path` (any Hadoop file system)."""
-        spark = self.nodes.sparkSession
-        self.nodes.write.mode("overwrite").parquet(f"{path}/nodes")
-        self.thresholds.write.mode("overwrite").parquet(f"{path}/thresholds")
-        spark.createDataFrame([(json.dumps(self._settings()),)], "params string").coalesce(1).write.mode(
-            "overwrite").text(f"{path}/params")
+    def write(self) -> MLWriter:
+        """Writer of the parameters, the node table and the thresholds, to any Hadoop file system."""
+        return _ModelWriter(self)
 
     @classmethod
-    def load(cls, spark, path: str) -> "IsolationForestModel":
-        """Read a model written by `save`."""
-        settings = json.loads(spark.read.text(f"{path}/params").first()[0])
-        nodes = spark.read.parquet(f"{path}/nodes")
-        thresholds = spark.read.parquet(f"{path}/thresholds")
-        return cls(nodes, thresholds, settings)
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, model: IsolationForestModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        self.model.nodes.write.parquet(f"{path}/nodes")
+        self.model.thresholds.write.parquet(f"{path}/thresholds")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> IsolationForestModel:
+        spark = self.sparkSession
+        metadata = DefaultParamsReader.loadMetadata(path, spark)
+        model = IsolationForestModel(spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/thresholds"), {})
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model

@@ -249,6 +249,7 @@ def fit_forest_arrays(X, ids, group_key: int, seed: int, num_trees: int, max_sam
 # ---------------------------------------------------------------------------
 
 _ONE = np.uint64(1)
+SMALL_WINDOW = 64
 
 
 def _low_bit_index(m):

@@ -115,7 +115,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = whole_table_estimator().fit(usable)
     path = _model_path(spark, "roundtrip")
     model.save(path)
-    loaded = IsolationForestModel.load(spark, path)
+    loaded = IsolationForestModel.load(path)
     first = model.transform(usable).where(F.col("prediction").isNotNull()).select(
         "meter_id", "ID", "anomalyScore", "prediction")
     again = loaded.transform(usable).where(F.col("prediction").isNotNull()).select(
@@ -144,7 +144,7 @@ def score_later(model: IsolationForestModel, usable: DataFrame) -> DataFrame:
 def score_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train per meter on the first half of 2023, store the models, and score later readings with them."""
     path = train_first_half(spark, tables_dir)
-    model = IsolationForestModel.load(spark, path)
+    model = IsolationForestModel.load(path)
     return score_later(model, cleaning.usable_readings(readings(spark, tables_dir)))
 
 

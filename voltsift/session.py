@@ -69,13 +69,6 @@ def spread(df):
     return df
 
 
-def read_or_none_path(spark: SparkSession, path: str):
-    """The Parquet folder at `path`, or None when it does not exist yet."""
-    from voltsift.sources.tables import read_or_none
-
-    return read_or_none(spark, path)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 

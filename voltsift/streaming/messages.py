@@ -21,6 +21,7 @@ from voltsift.sources import messages as msg
 from voltsift.sources.tables import read_or_none
 from voltsift.schema import CHANNELS
 from voltsift.session import materialize
+from voltsift.streaming.batches import landed_files, run_batches
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -35,10 +36,6 @@ READING_COLUMNS = ("meter_id", "ts", "message_id", "version") + CHANNELS + ("rec
 SCORED_COLUMNS = ("meter_id", "ts", "message_id", "features", "anomalyScore", "prediction")
 
 
-def messages_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, quarantine: str) -> DataFrame:
     """Merge one batch of messages into `target`; returns the stored readings that first came in this batch."""
     parsed = msg.parse_messages(batch).cache()
@@ -73,7 +70,7 @@ def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
     values and a nonzero sum is also scored by its meter's stored model and
     appended to `scored_out` under its batch id.
     """
-    model = IsolationForestModel.load(spark, model_path) if model_path else None
+    model = IsolationForestModel.load(model_path) if model_path else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = ingest_batch(spark, batch, batch_id, target, quarantine)
@@ -83,6 +80,4 @@ def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
         scored = model.transform(feats).where(F.col("threshold").isNotNull()).select(*SCORED_COLUMNS)
         scored.write.mode("overwrite").parquet(f"{scored_out}/batch={batch_id}")
 
-    writer = messages_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return run_batches(landed_files(spark, source, MESSAGE_SCHEMA), write_batch, checkpoint, available_now)

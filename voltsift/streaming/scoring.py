@@ -17,16 +17,11 @@ from voltsift.operators.forest import IsolationForestModel
 from voltsift.plans.detection import SPLIT_INSTANT, detect_bounded
 from voltsift.operators import selection
 from voltsift.schema import READINGS_SCHEMA
-from voltsift.session import read_or_none_path
+from voltsift.streaming.batches import landed_files, run_batches, state_before
 
 SCORED_COLUMNS = ("meter_id", "ID", "ts", "anomalyScore", "threshold", "prediction")
 
 
-def readings_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The readings landing at `source` (Parquet files) as a stream with the declared schema."""
-    return spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-
-
 def scored_later_readings(stream: DataFrame, model: IsolationForestModel, since=SPLIT_INSTANT) -> DataFrame:
     """Usable readings on or after `since` of meters with a model, scored and flagged."""
     usable = cleaning.usable_readings(stream).where(F.col("ts") >= F.lit(since))
@@ -34,20 +29,15 @@ def scored_later_readings(stream: DataFrame, model: IsolationForestModel, since=
     return scored.select(*SCORED_COLUMNS)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-
-
 def start_scoring(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
                   available_now: bool = True):
     """Score arriving readings with the stored models; each batch goes to `out/batch=<id>`."""
-    model = IsolationForestModel.load(spark, model_path)
+    model = IsolationForestModel.load(model_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored_later_readings(batch, model).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    writer = readings_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _trigger(writer, available_now).start()
+    return run_batches(landed_files(spark, source, READINGS_SCHEMA), write_batch, checkpoint, available_now)
 
 
 def start_daily_counts(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
@@ -56,15 +46,14 @@ def start_daily_counts(spark: SparkSession, source: str, model_path: str, out: s
 
     `daily_counts` adds them up, so a late reading counts for its own day however late it arrives.
     """
-    model = IsolationForestModel.load(spark, model_path)
+    model = IsolationForestModel.load(model_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = scored_later_readings(batch, model).groupBy("meter_id", F.to_date("ts").alias("day")).agg(
             F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1.0).alias("flagged"))
         counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    writer = readings_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _trigger(writer, available_now).start()
+    return run_batches(landed_files(spark, source, READINGS_SCHEMA), write_batch, checkpoint, available_now)
 
 
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -86,17 +75,13 @@ def start_latest_detection(spark: SparkSession, source: str, out: str, state: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = cleaning.with_ts(batch)
-        previous = read_or_none_path(spark, state)
+        previous = state_before(spark, state, batch_id, fresh.schema)
         if previous is not None:
-            prior = previous.where(F.col("batch") < batch_id)
-            top = prior.agg(F.max("batch")).first()[0]
-            if top is not None:
-                fresh = fresh.unionByName(prior.where(F.col("batch") == top).drop("batch", "rank"))
+            fresh = fresh.unionByName(previous)
         kept = selection.latest_n(fresh, n)
         kept.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
         kept = spark.read.parquet(f"{state}/batch={batch_id}").drop("rank")
         verdicts = detect_bounded(kept, contamination, max_depth, seed).withColumn("batch_id", F.lit(batch_id))
         verdicts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    writer = readings_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _trigger(writer, available_now).start()
+    return run_batches(landed_files(spark, source, READINGS_SCHEMA), write_batch, checkpoint, available_now)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from voltsift.plans.ingest import load_uploads
+from voltsift.streaming.batches import landed_files, run_batches
 
 LINE_SCHEMA = T.StructType(
     [
@@ -25,13 +26,10 @@ LINE_SCHEMA = T.StructType(
 
 
 def start_upload_loading(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
-                         files_per_trigger: int = 1, available_now: bool = True):
+                         files_per_trigger: int | None = None, available_now: bool = True):
     """Load uploads landing at `source` (Parquet line files) into `target` as they arrive."""
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load_uploads(spark, batch, target, quarantine)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return run_batches(landed_files(spark, source, LINE_SCHEMA, files_per_trigger), write_batch, checkpoint, available_now)
