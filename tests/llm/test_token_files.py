@@ -49,3 +49,13 @@ def test_words_are_encoded_as_in_their_text():
         ids, counts = encoder.encode(pa.array(texts))
         want = [encoder.tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
         assert counts.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
+
+
+@pytest.mark.parametrize("text", ["The THE the, ÅNGSTROM AΣ Aσ İI Don'T IT'S", "THE <|EndOfText|> <|endoftext|> The"])
+def test_capitals_do_not_change_ids(text):
+    import pyarrow as pa
+
+    encoder = WordEncoder(WORDS)
+    assert encoder.folds_case
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +23,7 @@ class WordEncoder:
     another. Each distinct word is encoded once and its ids are reused while
     the word stays in use: when a generation is full it becomes the old one,
     and words that are not looked up before the next change are forgotten.
+    If the tokenizer lower-cases, words that differ in A-Z alone are one word.
     """
 
     def __init__(self, tokenizer_path: str, words_kept: int = WORDS_KEPT):
@@ -28,13 +31,18 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = (normalizer is not None
+                           and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase)
+        # Added tokens are found before lower-casing, so no other spelling may become one.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words_kept = words_kept
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
     def _coded(self, words: list[str]) -> list[bytes]:
         """The ids of each of the distinct `words` as little-endian 32-bit integers."""
-        found = [self.young.get(w) for w in words]
+        found = list(map(self.young.get, words))
         missing = [i for i, x in enumerate(found) if x is None]
         if not missing:
             return found
@@ -49,12 +57,17 @@ class WordEncoder:
                 found[i] = self.young[words[i]] = x
         for i, e in zip(unknown, self.tokenizer.encode_batch_fast([words[i] for i in unknown],
                                                                   add_special_tokens=False)):
-            found[i] = self.young[words[i]] = np.array(e.ids, "<u4").tobytes()
+            found[i] = self.young[words[i]] = array("I", e.ids).tobytes()
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and how many belong to each text (null counts as empty)."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if self.folds_case:
+            lower = pc.ascii_lower(texts)
+            if not any(pc.any(pc.match_substring(lower, t)).as_py() for t in self.added):
+                texts = lower
+        words = pc.ascii_split_whitespace(texts)
         ends = words.offsets.to_numpy().astype(np.int64) - words.offsets[0].as_py()
         distinct = words.flatten().dictionary_encode()
         coded = self._coded(distinct.dictionary.to_pylist())
