@@ -51,7 +51,9 @@ def test_words_are_encoded_as_in_their_text():
         assert counts.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
 
 
-@pytest.mark.parametrize("text", ["The THE the, ÅNGSTROM AΣ Aσ İI Don'T IT'S", "THE <|EndOfText|> <|endoftext|> The"])
+@pytest.mark.parametrize("text", [
+    "The THE the, ÅNGSTROM AΣ Aσ İI Don'T IT'S", "THE <|EndOfText|> <|endoftext|> The",
+    *(f"The {letter}ani THE" for letter in ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "T\u0344", "J\u0327\u030c"])])
 def test_capitals_do_not_change_ids(text):
     import pyarrow as pa
 

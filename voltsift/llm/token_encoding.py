@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 # Distinct words kept in each of the two generations of a worker's table (about 250 bytes a word).
 WORDS_KEPT = 200_000
+# A capital before a combining mark, or before a character of a kind unknown to this expression's Unicode version.
+MARKED_CAPITAL = r"[A-Z][^\x00-\x7F\pL\pN\pP\pS\pZ]"
 
 
 class WordEncoder:
@@ -23,7 +25,10 @@ class WordEncoder:
     another. Each distinct word is encoded once and its ids are reused while
     the word stays in use: when a generation is full it becomes the old one,
     and words that are not looked up before the next change are forgotten.
-    If the tokenizer lower-cases, words that differ in A-Z alone are one word.
+    If the tokenizer lower-cases, words that differ in A-Z alone are one word,
+    except in texts where a capital carries a combining mark: the tokenizer may
+    compose the two before it lower-cases, and some marks (as in J and caron)
+    compose with the small letter only.
     """
 
     def __init__(self, tokenizer_path: str, words_kept: int = WORDS_KEPT):
@@ -66,11 +71,12 @@ class WordEncoder:
         if self.folds_case:
             lower = pc.ascii_lower(texts)
             if not any(pc.any(pc.match_substring(lower, t)).as_py() for t in self.added):
-                texts = lower
+                marked = pc.match_substring_regex(texts, MARKED_CAPITAL)
+                texts = pc.if_else(marked, texts, lower) if pc.any(marked).as_py() else lower
         words = pc.ascii_split_whitespace(texts)
         ends = words.offsets.to_numpy().astype(np.int64) - words.offsets[0].as_py()
         distinct = words.flatten().dictionary_encode()
-        coded = self._coded(distinct.dictionary.to_pylist())
+        coded = self._coded(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         starts, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(coded), "<u4")
         where = distinct.indices.to_numpy()
