@@ -14,6 +14,7 @@ from voltsift.llm import token_files as t
 from voltsift.llm.token_encoding import WordEncoder
 
 WORDS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+BYTES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
 @pytest.mark.parametrize("table", ["odd", "small"])
@@ -61,3 +62,28 @@ def test_capitals_do_not_change_ids(text):
     assert encoder.folds_case
     ids, _ = encoder.encode(pa.array([text]))
     assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_white_space_is_kept_if_the_tokenizer_keeps_it(spark, scratch_dir):
+    texts = ["one two\n three", "  a\t\tb \r\n", "", "é  漢 x", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = t.write_token_files(docs, f"{scratch_dir}/ids", BYTES, 50256).orderBy("part").collect()
+    flat = np.concatenate([t.read_array(f"{scratch_dir}/ids", f"{p.name}.ids", p.dtype) for p in parts])
+    found = Tokenizer.from_file(BYTES).decode(flat.tolist(), skip_special_tokens=False)
+    assert found == "".join((x or "") + "<|endoftext|>" for x in texts)
+
+
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_texts_are_whole_whatever_the_file_asks_for(scratch_dir, path):
+    import pyarrow as pa
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.add_special_tokens(["[PAD]"])
+    text = "One [PAD] two [pad] three, four five"
+    want = tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer.enable_truncation(3)
+    tokenizer.enable_padding(length=8)
+    tokenizer.save(f"{scratch_dir}/tokenizer.json")
+    encoder = WordEncoder(f"{scratch_dir}/tokenizer.json")
+    assert encoder.by_word == (path == WORDS)
+    assert encoder.encode(pa.array([text]))[0].tolist() == want

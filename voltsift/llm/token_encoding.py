@@ -1,7 +1,8 @@
-"""Encoding whole texts with a tokenizer file, each distinct word once."""
+"""Encoding whole texts with a tokenizer file, each distinct word once where the tokenizer allows it."""
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from array import array
@@ -16,13 +17,37 @@ WORDS_KEPT = 200_000
 # A capital before a combining mark, or before a character of a kind unknown to this expression's Unicode version.
 MARKED_CAPITAL = r"[A-Z][^\x00-\x7F\pL\pN\pP\pS\pZ]"
 
+# Steps of tokenizers that drop white space and treat every word by itself: normalisers, first splits, later ones.
+WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"},
+                    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+WORD_SPLITS = [{"type": "WhitespaceSplit"},
+               {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+                   "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}}]
+PIECE_SPLITS = [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+
+
+def _steps(part, kind: str) -> list[dict]:
+    """The settings of each step of a tokenizer's normaliser or splitter."""
+    if part is None:
+        return []
+    settings = json.loads(part.__getstate__())
+    return settings.get(kind, [settings])
+
+
+def drops_white_space(tokenizer) -> bool:
+    """Whether the ids of a text are known to be those of its words, one after another."""
+    splits = _steps(tokenizer.pre_tokenizer, "pretokenizers")
+    return (bool(splits) and splits[0] in WORD_SPLITS and all(x in PIECE_SPLITS for x in splits[1:])
+            and all(x in WORD_NORMALIZERS for x in _steps(tokenizer.normalizer, "normalizers"))
+            and all(len(t.content.split()) == 1 for t in tokenizer.get_added_tokens_decoder().values()))
+
 
 class WordEncoder:
-    """Token ids of whole texts, for tokenizers that drop white space.
+    """Token ids of whole texts.
 
-    Such a tokenizer never forms a token or a normalised character across
-    white space, so the ids of a text are those of its words, one after
-    another. Each distinct word is encoded once and its ids are reused while
+    Most tokenizers get each text as it is. One that drops white space never
+    forms a token or a normalised character across it, so the ids of a text are
+    those of its words, one after another. Then each distinct word is encoded once and its ids are reused while
     the word stays in use: when a generation is full it becomes the old one,
     and words that are not looked up before the next change are forgotten.
     If the tokenizer lower-cases, words that differ in A-Z alone are one word,
@@ -36,11 +61,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        # A tokenizer file may ask for texts to be cut or filled up to a length.
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_word = drops_white_space(self.tokenizer)
         normalizer = self.tokenizer.normalizer
         self.folds_case = (normalizer is not None
                            and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase)
         # Added tokens are found before lower-casing, so no other spelling may become one.
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = pc.ascii_lower(pa.array(added, pa.string())).to_pylist()
         self.words_kept = words_kept
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -68,6 +98,10 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and how many belong to each text (null counts as empty)."""
         texts = pc.fill_null(texts, "")
+        if not self.by_word:
+            found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts.to_pylist(),
+                                                                                      add_special_tokens=False)]
+            return np.concatenate([np.zeros(0, "<u4"), *found]), np.array([len(x) for x in found], np.int64)
         if self.folds_case:
             lower = pc.ascii_lower(texts)
             if not any(pc.any(pc.match_substring(lower, t)).as_py() for t in self.added):
