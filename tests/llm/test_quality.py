@@ -118,3 +118,12 @@ def test_tokens_over_a_boundary_follow_the_rule():
     assert t.attribute(ends, sections, "most").tolist() == [1, 3, 0]
     assert isinstance(t._encoding(RANKS)[0], tiktoken.Encoding)
     assert len(t._encode(t._encoding(RANKS)[0], "a" + "\n" * 1_000_000 + "b")) > 1
+
+
+def test_passages_of_a_text_do_not_depend_on_the_text_before():
+    texts = ["", "One short line.", "x" * 1500 + "\nAnother, longer text! " * 40, None, "abc", "aaaaaaaa 12, 3.4"]
+    alone = [c.encode_passages([t])[0] for t in texts]
+    for order in (range(6), (5, 2, 4, 1, 0, 3)):
+        together, counts = c.encode_passages([texts[i] for i in order])
+        assert np.array_equal(together, np.concatenate([alone[i] for i in order]))
+        assert counts.tolist() == [len(alone[i]) for i in order]

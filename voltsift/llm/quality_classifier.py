@@ -57,14 +57,15 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         passage = np.repeat(first, sizes) + offset // PASSAGE_BYTES
         length = np.maximum(np.bincount(passage, minlength=total), 1)[:, None]
         kinds = BYTE_KINDS[flat]
-        pairs = np.bincount(passage[1:] * KINDS ** 2 + kinds[:-1] * KINDS + kinds[1:], minlength=total * KINDS ** 2)
+        pairs = passage[1:] * KINDS ** 2 + kinds[:-1] * KINDS + kinds[1:]
+        pairs = np.bincount(pairs[offset[1:] > 0], minlength=total * KINDS ** 2)  # none begins in the text before
         out[:, :KINDS ** 2] = np.sqrt(pairs.reshape(total, -1) / length)
         if len(flat) > 5:
             code = np.zeros(len(flat) - 5, np.uint32)
             for k in range(6):
                 code = code * np.uint32(0x01000193) ^ flat[k:len(flat) - 5 + k]
-            some = np.bincount(passage[5:] * HASHES + (code * np.uint32(0x9E3779B1) >> np.uint32(24)),
-                               minlength=total * HASHES).reshape(total, -1)
+            some = passage[5:] * HASHES + (code * np.uint32(0x9E3779B1) >> np.uint32(24))
+            some = np.bincount(some[offset[5:] >= 5], minlength=total * HASHES).reshape(total, -1)
             out[:, -3] = np.sqrt((some.astype(np.float32) ** 2).sum(axis=1) / length[:, 0] ** 2)
         out[:, -1] = np.log1p(length[:, 0])
     repeated = []
