@@ -55,7 +55,9 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     if len(flat):
         offset = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         passage = np.repeat(first, sizes) + offset // PASSAGE_BYTES
-        length = np.maximum(np.bincount(passage, minlength=total), 1)[:, None]
+        length = np.bincount(passage, minlength=total)[:, None]
+        out[:, -1] = np.log1p(length[:, 0])
+        length = np.maximum(length, 1)
         kinds = BYTE_KINDS[flat]
         pairs = passage[1:] * KINDS ** 2 + kinds[:-1] * KINDS + kinds[1:]
         pairs = np.bincount(pairs[offset[1:] > 0], minlength=total * KINDS ** 2)  # none begins in the text before
@@ -67,7 +69,6 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             some = passage[5:] * HASHES + (code * np.uint32(0x9E3779B1) >> np.uint32(24))
             some = np.bincount(some[offset[5:] >= 5], minlength=total * HASHES).reshape(total, -1)
             out[:, -3] = np.sqrt((some.astype(np.float32) ** 2).sum(axis=1) / length[:, 0] ** 2)
-        out[:, -1] = np.log1p(length[:, 0])
     repeated = []
     for d in data:
         lines = [x for x in d.split(b"\n") if x.strip()]
