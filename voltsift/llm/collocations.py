@@ -25,6 +25,8 @@ LONGEST = 4
 # Most frequent words, and most phrases, sent to tasks at once; more of them take more passes over the texts.
 WORDS_AT_ONCE = 2_000_000
 PHRASES_AT_ONCE = 2_000_000
+# Occurrences that a task counts together before it passes them on.
+COUNTED_AT_ONCE = 4_000_000
 # Bytes that part words (1) and those that end a piece as well (2).
 BYTE_KINDS = np.zeros(256, np.uint8)
 BYTE_KINDS[list(b" \t")] = 1
@@ -154,7 +156,8 @@ def _through_tries(coded: DataFrame, phrases: DataFrame | None, count: int, voca
         shared = spark.sparkContext.broadcast(PhraseTrie(*keys, vocabulary, part, parts))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for head, tail, found in work(shared.value, map(_positions, batches)):
+            texts = (_positions(part) for batch in batches for part in slices(batch, "ids"))
+            for head, tail, found in work(shared.value, texts):
                 yield pa.RecordBatch.from_pydict({"head": head, "tail": tail, "count": found.astype(np.int64)})
 
         sums = coded.mapInArrow(run, "head long, tail long, count long").groupBy("head", "tail").agg(F.sum("count").alias("count"))
@@ -171,7 +174,16 @@ def _through_tries(coded: DataFrame, phrases: DataFrame | None, count: int, voca
 def _candidates(length: int) -> Callable:
     """Yields every phrase of `length` frequent words that occurs and whose first words are a phrase of the trie."""
 
+    def phrases(trie: PhraseTrie, keys: list[np.ndarray]) -> tuple:
+        key, found = np.unique(np.concatenate(keys), return_counts=True)
+        states, last = key >> 32, key & 0xFFFFFFFF
+        head, tail = trie.head[states], trie.tail[states]
+        if length == 2:
+            return head | last, tail, found
+        return head, tail | (last << 32 if length == 3 else last), found
+
     def work(trie: PhraseTrie, texts: Iterator[np.ndarray]) -> Iterator[tuple]:
+        keys = []
         for words in texts:
             n = len(words) - LONGEST
             states = trie.start(words[:n])
@@ -179,14 +191,12 @@ def _candidates(length: int) -> Callable:
                 states = trie.step(states, words[k:k + n])
             last = words[length - 1:length - 1 + n]
             both = (states > 0) & (last > 0)
-            key, found = np.unique(states[both] << 32 | last[both], return_counts=True)
-            states, last = key >> 32, key & 0xFFFFFFFF
-            head, tail = trie.head[states], trie.tail[states]
-            if length == 2:
-                head = head | last
-            else:
-                tail = tail | (last << 32 if length == 3 else last)
-            yield head, tail, found
+            keys.append(states[both] << 32 | last[both])
+            if sum(map(len, keys)) >= COUNTED_AT_ONCE:
+                yield phrases(trie, keys)
+                keys = []
+        if keys:
+            yield phrases(trie, keys)
 
     return work
 
