@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ LONGEST = 4
 WORDS_AT_ONCE = 2_000_000
 PHRASES_AT_ONCE = 2_000_000
 # Occurrences that a task counts together before it passes them on.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
 # Bytes that part words (1) and those that end a piece as well (2).
 BYTE_KINDS = np.zeros(256, np.uint8)
 BYTE_KINDS[list(b" \t")] = 1
@@ -131,8 +132,10 @@ def _encode(docs: DataFrame, words: DataFrame, count: int) -> DataFrame:
                     None, pa.py_buffer((edges * 4).astype("<i4")), pa.py_buffer(flat)])
                 rest = [] if last else [part.column("lang"), part.column("text")]
                 yield pa.RecordBatch.from_arrays([*rest, coded_ids], ([] if last else ["lang", "text"]) + ["ids"])
+            pa.default_memory_pool().release_unused()
 
         coded = materialize(coded.mapInArrow(run, "ids binary" if last else "lang string, text string, ids binary"), "word-ids")
+        shared.destroy()
     return coded
 
 
@@ -142,9 +145,12 @@ def _positions(batch: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([ids, np.zeros(LONGEST, np.int32)]).astype(np.int64)
 
 
-def _through_tries(coded: DataFrame, phrases: DataFrame | None, count: int, vocabulary: int,
+def _through_tries(coded: DataFrame, phrases: DataFrame | None, count: int, vocabulary: int, least: int,
                    work: Callable[[PhraseTrie, Iterator[np.ndarray]], Iterator[tuple]], name: str) -> DataFrame:
-    """Run `work` on all texts with every part of the trie of `phrases`, and add up the counts of each phrase it yields."""
+    """Run `work` on all texts with every part of the trie of `phrases`, and add up the counts of each phrase it yields.
+
+    Returns the phrases (head, tail, count) that occur at least `least` times. Parts share no phrase.
+    """
     spark = coded.sparkSession
     parts = max(1, math.ceil((count + vocabulary) / PHRASES_AT_ONCE))
     results = []
@@ -159,16 +165,12 @@ def _through_tries(coded: DataFrame, phrases: DataFrame | None, count: int, voca
             texts = (_positions(part) for batch in batches for part in slices(batch, "ids"))
             for head, tail, found in work(shared.value, texts):
                 yield pa.RecordBatch.from_pydict({"head": head, "tail": tail, "count": found.astype(np.int64)})
+                pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
         sums = coded.mapInArrow(run, "head long, tail long, count long").groupBy("head", "tail").agg(F.sum("count").alias("count"))
-        results.append(sums)
-        if parts > 1:
-            results[-1] = materialize(sums, name)
-            shared.destroy()
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out
+        results.append(materialize(sums.where(F.col("count") >= least), name))
+        shared.destroy()  # else every Python worker would keep it
+    return reduce(DataFrame.unionByName, results)
 
 
 def _candidates(length: int) -> Callable:
@@ -275,10 +277,9 @@ def mine_phrases(docs: DataFrame, least: int = 30, top: int = 2_000, share: int
 
     phrases, count = None, 0
     for length in range(2, LONGEST + 1):
-        more = _through_tries(coded, phrases, count, vocabulary, _candidates(length), f"phrases-{length}")
-        more = materialize(more.where(F.col("count") >= least).select("head", "tail"), f"phrases-{length}")
+        more = _through_tries(coded, phrases, count, vocabulary, least, _candidates(length), f"phrases-{length}")
         phrases, count = more if phrases is None else phrases.unionByName(more), count + more.count()
-    counts = materialize(_through_tries(coded, phrases, count, vocabulary, _occurrences, "counts"), "phrase-counts")
+    counts = _through_tries(coded, phrases, count, vocabulary, least, _occurrences, "phrase-counts")
 
     kept = _score(counts).join(_largest_container(counts), ["head", "tail"], "left").where(
         F.col("longer").isNull() | (F.col("longer").cast("decimal(28,0)") * 100 < F.col("a").cast("decimal(28,0)") * share))
