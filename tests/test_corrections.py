@@ -1,4 +1,4 @@
-"""Reading of odd numbers and messages, loads that were stopped, and exact thresholds over several rounds."""
+"""Reading of odd numbers and messages, and exact thresholds over several rounds."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ import random
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltsift.operators import forest, thresholds
 from voltsift.sources import messages as msg
 from voltsift.sources import reading_files as rf
-from voltsift.sources.tables import append_new_keys
+from voltsift.sources.versions import read_version
 from voltsift.streaming import scoring
-from voltsift.streaming.messages import MESSAGE_SCHEMA, ingest_batch
+from voltsift.streaming.messages import MESSAGE_SCHEMA, ingest_batch, stored_readings
 
 
 def reading(ts="2023-03-05T10:11:00", **more):
@@ -28,10 +29,10 @@ def message_table(spark, rows):
 
 
 def test_number_text(spark):
-    texts = ["1.5", "1.5d", "12f", "?", "", "-3e2"]
+    texts = ["1.5", "1.5d", "12f", "?", "", "-3e2", "0x1p3", "+.5", "7.", "1e", "-", "1 2"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     found = [r[0] for r in rows.select(rf.measurement(F.col("t"), "sub_metering_1")).collect()]
-    assert found == [1.5, None, None, None, None, -300.0]
+    assert found == [1.5, None, None, None, None, -300.0, None, 0.5, 7.0, None, None, None]
 
 
 def test_messages(spark):
@@ -50,16 +51,10 @@ def test_messages_out_of_order_and_replayed(spark, scratch_dir):
         rows = ingest_batch(spark, batches[n], n, f"{scratch_dir}/readings", f"{scratch_dir}/bad")
         new.append([r.message_id for r in rows.collect()])
     assert new == [[5], [7], [7], [3]]
-    stored = spark.read.parquet(f"{scratch_dir}/readings").orderBy("ts").collect()
+    stored = stored_readings(spark, f"{scratch_dir}/readings").orderBy("ts").collect()
     assert [(r.message_id, r.global_active_power) for r in stored] == [(3, 3.0), (7, 1.0)]
-    assert spark.read.parquet(f"{scratch_dir}/bad").count() == 1
-
-
-def test_load_after_a_stop_before_any_file(spark, scratch_dir):
-    os.makedirs(f"{scratch_dir}/table/_temporary/0")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "upload_id long, x string")
-    assert append_new_keys(spark, rows, f"{scratch_dir}/table", "upload_id") == 2
-    assert append_new_keys(spark, rows, f"{scratch_dir}/table", "upload_id") == 0
+    reasons = T.StructType([T.StructField("message_id", T.LongType()), T.StructField("reason", T.StringType())])
+    assert [r.message_id for r in read_version(spark, f"{scratch_dir}/bad", reasons).collect()] == [6]
 
 
 def test_threshold_of_many_ties_over_rounds(spark):

@@ -63,7 +63,7 @@ def test_loads_equal_parsing_with_unique_ids(spark, sf_small):
     replaced = I.replace_readings_table(spark, sf_small)
     cols = parsed.columns
     assert loaded.select(*cols).exceptAll(parsed).count() == 0 and parsed.exceptAll(loaded.select(*cols)).count() == 0
-    assert replaced.select(*cols).exceptAll(parsed).count() == 0
+    assert replaced.select(*cols).exceptAll(parsed).count() == 0 and parsed.exceptAll(replaced.select(*cols)).count() == 0
     assert loaded.select("ID").distinct().count() == loaded.count()
 
 

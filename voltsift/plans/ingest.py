@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltsift.operators import cleaning
 from voltsift.plans.readings import readings
@@ -17,9 +18,12 @@ from voltsift.schema import READING_COLUMNS, READINGS_SCHEMA
 from voltsift.session import read_table, scratch_path
 from voltsift.sources import messages as msg
 from voltsift.sources import reading_files as rf
-from voltsift.sources.tables import append_new_keys, export_csv, read_csv, read_or_none, write_by_day
+from voltsift.sources.tables import export_csv, read_csv, write_by_day
+from voltsift.sources.versions import append_rows, read_version, replace_days, replace_rows
 
 LOADED_COLUMNS = ("upload_id", "line_no", "ID") + READING_COLUMNS[1:]
+LOADED_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+                              *READINGS_SCHEMA.fields])
 
 # SQL restating what each job returns, over the tables registered as views.
 _SPLIT_LINES = """lines AS (SELECT *, regexp_replace(line, '\\r$', '') AS clean FROM reading_lines WHERE line_no <> 1),
@@ -105,41 +109,53 @@ def _with_ids(parsed: DataFrame, first_id: int) -> DataFrame:
     return parsed.withColumn("ID", F.lit(first_id) + F.monotonically_increasing_id()).select(*LOADED_COLUMNS)
 
 
+def _not_yet_in(rows: DataFrame, table: str) -> DataFrame:
+    """The rows whose upload and line the table does not hold yet.
+
+    Only the range of upload ids at hand is looked up, so old uploads are not read again.
+    """
+    spark = rows.sparkSession
+    low, high = rows.agg(F.min("upload_id"), F.max("upload_id")).first()
+    if low is None:
+        return rows
+    held = read_version(spark, table, rows.schema).where(F.col("upload_id").between(low, high))
+    return rows.join(held.select("upload_id", "line_no"), ["upload_id", "line_no"], "left_anti").select(*rows.columns)
+
+
 def load_uploads(spark: SparkSession, lines: DataFrame, target: str, quarantine: str) -> int:
-    """Append every upload not yet in `target` to it, and its rejected lines to `quarantine`.
+    """Append every line not yet in `target` to it, and rejected lines to `quarantine`.
 
-    Each upload_id is loaded at most once however often the job is rerun or
-    stopped: uploads already in the target are skipped, and each table's
-    append is one atomic write. New IDs start above the target's largest ID.
-    Returns the number of uploads appended.
+    Each line of an upload is loaded once, however often the job is stopped and
+    run again, and also when an upload arrives in several parts: lines already
+    held are skipped, and what a load adds becomes visible in one step. New IDs
+    start above the target's largest ID. Returns the number of rows added.
     """
-    append_new_keys(spark, rf.quarantine_rows(lines), quarantine, "upload_id")
-    existing = read_or_none(spark, target)
-    if existing is not None:
-        lines = lines.join(existing.select("upload_id").distinct(), "upload_id", "left_anti")
-        top = existing.agg(F.max("ID")).first()[0]
-        first_id = (top or 0) + 1
-    else:
-        first_id = 1
-    return append_new_keys(spark, _with_ids(rf.parse_lines(lines), first_id), target, "upload_id")
+    append_rows(_not_yet_in(rf.quarantine_rows(lines), quarantine), quarantine)
+    top = read_version(spark, target, LOADED_SCHEMA).agg(F.max("ID")).first()[0]
+    return append_rows(_with_ids(_not_yet_in(rf.parse_lines(lines), target), (top or 0) + 1), target)
 
 
 def replace_uploads(spark: SparkSession, lines: DataFrame, target: str, quarantine: str) -> None:
-    """Create or empty `target`, then fill it with one full load of all uploads (quarantine likewise)."""
-    rf.quarantine_rows(lines).write.mode("overwrite").parquet(quarantine)
-    _with_ids(rf.parse_lines(lines), 1).write.mode("overwrite").parquet(target)
+    """Create or empty `target`, then fill it with one full load of all uploads (quarantine likewise).
+
+    Readers see the table as it was until the new rows are complete.
+    """
+    replace_rows(rf.quarantine_rows(lines), quarantine)
+    replace_rows(_with_ids(rf.parse_lines(lines), 1), target)
+
+
+def loaded_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The readings that loads have put into `target`."""
+    return read_version(spark, target, LOADED_SCHEMA)
 
 
 def load_reading_files(spark: SparkSession, tables_dir: str, target: str | None = None,
                        quarantine: str | None = None) -> DataFrame:
-    """Load all uploads into a typed readings table (run twice: the rerun adds nothing) and return it."""
+    """Load all uploads that `target` does not hold yet into it, and return the table."""
     base = scratch_path(spark, "loads", uuid.uuid4().hex)
     target = target or f"{base}/readings"
-    quarantine = quarantine or f"{base}/quarantine"
-    lines = reading_lines(spark, tables_dir)
-    load_uploads(spark, lines, target, quarantine)
-    load_uploads(spark, lines, target, quarantine)
-    return spark.read.parquet(target).select(*LOADED_COLUMNS)
+    load_uploads(spark, reading_lines(spark, tables_dir), target, quarantine or f"{base}/quarantine")
+    return loaded_readings(spark, target)
 
 
 def replace_readings_table(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -147,10 +163,8 @@ def replace_readings_table(spark: SparkSession, tables_dir: str, target: str | N
     """Empty (or create) the typed readings table and fill it with one full load of the uploads."""
     base = scratch_path(spark, "loads", uuid.uuid4().hex)
     target = target or f"{base}/readings"
-    quarantine = quarantine or f"{base}/quarantine"
-    lines = reading_lines(spark, tables_dir)
-    replace_uploads(spark, lines, target, quarantine)
-    return spark.read.parquet(target).select(*LOADED_COLUMNS)
+    replace_uploads(spark, reading_lines(spark, tables_dir), target, quarantine or f"{base}/quarantine")
+    return loaded_readings(spark, target)
 
 
 def parse_meter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,61 +189,42 @@ def export_readings_csv(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 UPSERT_COLUMNS = ("meter_id", "ts", "ID") + READING_COLUMNS[2:]
+UPSERT_SCHEMA = T.StructType([T.StructField("meter_id", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
+                              *(f for f in READINGS_SCHEMA.fields if f.name != "meter_id"), T.StructField("day", T.DateType())])
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, quarantine: str) -> None:
-    """Merge a batch of readings into the keyed table at `target`, partitioned by reading day.
+    """Merge a batch of readings into the keyed table at `target`.
 
     Key (meter_id, ts); the row with the greatest (received_at, ID) wins, so
     the result depends neither on batch order nor on repeats. Rows without a
-    valid time go to `quarantine`. Only the days the batch touches are read
-    and rewritten: their merged rows are staged under the checkpoint folder,
-    then replace those day partitions (dynamic partition overwrite). A rerun
-    after a stop merges the same rows again and writes the same result.
+    valid time go to `quarantine`. Only the days that the batch touches are read
+    and written anew, and they all change in one step: a stopped merge leaves
+    the table as it was.
     """
     typed = cleaning.with_ts(batch)
     untimed = typed.where(F.col("ts").isNull()).select(*READING_COLUMNS)
-    held = read_or_none(spark, quarantine, untimed.schema)
-    if held is not None:  # reapplying a batch adds nothing
-        untimed = untimed.join(held.select("ID"), "ID", "left_anti").select(*READING_COLUMNS)
-    untimed.write.mode("append").parquet(quarantine)
+    held = read_version(spark, quarantine, READINGS_SCHEMA)
+    append_rows(untimed.join(held.select("ID"), "ID", "left_anti").select(*READING_COLUMNS), quarantine)
     fresh = typed.where(F.col("ts").isNotNull()).select(*UPSERT_COLUMNS).withColumn("day", F.to_date("ts"))
     days = [r[0] for r in fresh.select("day").distinct().collect()]
-    if not days:
-        return
-    current = read_or_none(spark, target)
-    merged_in = fresh
-    if current is not None:
-        merged_in = current.where(F.col("day").isin(days)).select(*UPSERT_COLUMNS, "day").unionByName(fresh)
-    merged = cleaning.latest_versions(merged_in).select(*UPSERT_COLUMNS, "day")
-    stage = scratch_path(spark, "upsert-stage", uuid.uuid4().hex)
-    merged.write.parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(target))
+    if days:
+        merged = cleaning.latest_versions(read_version(spark, target, UPSERT_SCHEMA, days).unionByName(fresh),
+                                          ("meter_id", "ts", "day"))
+        replace_days(merged.select(*UPSERT_COLUMNS, "day"), target, days)
 
 
 def upsert_readings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the readings into a (meter_id, ts)-keyed table in arrival batches, then reapply one batch.
-
-    Batches are the readings received in each quarter of 2023 and after; the
-    last batch is applied twice to show that reapplication changes nothing.
-    """
+    """Merge the readings into a (meter_id, ts)-keyed table, one batch for each quarter of 2023 they were received in."""
     target = target or scratch_path(spark, "upsert", uuid.uuid4().hex)
-    quarantine = f"{target}_quarantine"
     df = readings(spark, tables_dir)
-    edges = [dt.datetime(2023, m, 1) for m in (4, 7, 10)] + [dt.datetime(2024, 1, 1)]
-    lo = None
-    batches = []
-    for hi in edges:
-        cond = F.col("received_at") < F.lit(hi)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= F.lit(lo))
-        batches.append(df.where(cond))
-        lo = hi
-    batches.append(df.where(F.col("received_at") >= F.lit(lo)))
-    for b in batches + [batches[-2]]:
-        upsert_batch(spark, b, target, quarantine)
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+    edges = [None, *(dt.datetime(2023, m, 1) for m in (4, 7, 10)), dt.datetime(2024, 1, 1), None]
+    for low, high in zip(edges, edges[1:]):
+        own = df if low is None else df.where(F.col("received_at") >= F.lit(low))
+        own = own if high is None else own.where(F.col("received_at") < F.lit(high))
+        upsert_batch(spark, own, target, f"{target}_quarantine")
+    return read_version(spark, target, UPSERT_SCHEMA).select(*UPSERT_COLUMNS)
+
 
 # Valid messages collapsed to the smallest message_id per (meter_id, ts): the stored readings after ingest.
 INGEST_METER_MESSAGES_SQL = f"""WITH parsed AS ({PARSE_METER_MESSAGES_SQL})

@@ -17,6 +17,10 @@ PARSED_COLUMNS = ("upload_id", "line_no", "meter_id", "Date", "Time") + CHANNELS
 REJECTED_COLUMNS = ("upload_id", "line_no", "file_name", "field_count", "line")
 
 
+# What counts as a number. A cast alone would also read "1.5d", "12f" and "0x1p3", which only program text writes.
+NUMBER = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf(inity)?)$"
+
+
 def _clean_line() -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(F.col("line"), "\r$", "")
@@ -33,9 +37,7 @@ def measurement(text: Column, name: str) -> Column:
 
     Decimals round half up to their scale, as a string-to-decimal cast does.
     """
-    # A cast alone would also read "1.5d" and "12f", which only program text writes that way.
-    t = F.when((text != "") & (text != "?") & ~text.rlike("[0-9.][dDfF]$"), text)
-    return t.try_cast(CHANNEL_TYPES[name])
+    return F.when(text.rlike(NUMBER), text).try_cast(CHANNEL_TYPES[name])
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 from voltsift.functions.features import normalized_features
 from voltsift.operators.forest import IsolationForestModel
 from voltsift.sources import messages as msg
-from voltsift.sources.tables import read_or_none
+from voltsift.sources.versions import append_rows, read_version, replace_days
 from voltsift.schema import CHANNELS
-from voltsift.session import materialize
 from voltsift.streaming.batches import landed_files, run_batches
 
 MESSAGE_SCHEMA = T.StructType(
@@ -33,6 +32,11 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 READING_COLUMNS = ("meter_id", "ts", "message_id", "version") + CHANNELS + ("received_at",)
+STORED_SCHEMA = T.StructType([
+    T.StructField("meter_id", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("message_id", T.LongType()), T.StructField("version", T.IntegerType()),
+    *[T.StructField(c, T.DoubleType()) for c in CHANNELS], T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("first_batch", T.LongType()), T.StructField("day", T.DateType())])
 SCORED_COLUMNS = ("meter_id", "ts", "message_id", "features", "anomalyScore", "prediction")
 
 
@@ -41,27 +45,29 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: s
     parsed = msg.parse_messages(batch).cache()
     bad = batch.join(parsed.where(~F.col("valid")).select("message_id"), "message_id", "left_semi")
     bad = bad.select("message_id", "received_at", msg.invalid_reason().alias("reason"))
-    held = read_or_none(spark, quarantine, bad.schema)
-    if held is not None:
-        bad = bad.join(held.select("message_id"), "message_id", "left_anti")
-    bad.write.mode("append").parquet(quarantine)
+    held = read_version(spark, quarantine, bad.schema)
+    append_rows(bad.join(held.select("message_id"), "message_id", "left_anti"), quarantine)
 
     rest = [c for c in READING_COLUMNS if c not in ("meter_id", "ts")]
     merged = msg.first_per_reading(parsed).select(*READING_COLUMNS, F.lit(batch_id).cast("long").alias("first_batch"),
                                                   F.to_date("ts").alias("day"))
     days = [r[0] for r in merged.select("day").distinct().collect()]
-    stored = read_or_none(spark, target, merged.schema)
-    if stored is not None:
-        merged = merged.unionByName(stored.where(F.col("day").isin(days)))
-    merged = merged.groupBy("meter_id", "ts", "day").agg(
+    stored = read_version(spark, target, STORED_SCHEMA, days)
+    merged = merged.unionByName(stored).groupBy("meter_id", "ts", "day").agg(
         F.min(F.struct(*rest)).alias("first"), F.min("first_batch").alias("first_batch"))
-    merged = materialize(merged.select("meter_id", "ts", "first.*", "first_batch", "day"), "messages")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(target))
+    merged = merged.select("meter_id", "ts", "first.*", "first_batch", "day")
+    if days:
+        replace_days(merged, target, days)
+        merged = read_version(spark, target, STORED_SCHEMA, days)
     parsed.unpersist()
     return merged.where(F.col("first_batch") == batch_id)
 
 
+def stored_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The readings that the stream has put into `target`."""
+    return read_version(spark, target, STORED_SCHEMA).select(*READING_COLUMNS)
+
+
 def start_ingest(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
                  scored_out: str | None = None, model_path: str | None = None, available_now: bool = True):
     """Ingest the message stream landing at `source` into the readings table at `target`.

@@ -1,8 +1,8 @@
 """Uploaded CSV lines as a stream: each upload is loaded once, with quarantine.
 
-The lines of one upload land together. Each micro-batch goes through the same
-loader as the batch job, which skips uploads the target already holds, so
-replays and restarts add nothing twice.
+Each micro-batch goes through the same loader as the batch job, which skips
+lines the target already holds. So replays and restarts add nothing twice, and
+an upload may arrive over several batches.
 """
 
 from __future__ import annotations
