@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from voltsift.operators import forest_kernel as K
 from voltsift.operators.joins import join_small
 from voltsift.operators.thresholds import contamination_k, kth_smallest, label_above
-from voltsift.session import compute_partitions, spread
+from voltsift.session import compute_partitions, materialize, spread
 
 NODE_FIELDS = [
     T.StructField("tree", T.IntegerType()),
@@ -347,7 +347,8 @@ class IsolationForest(Estimator, _ForestParams, DefaultParamsReadable, DefaultPa
     `contamination` is a share in [0, 1) or "auto" (fixed threshold 0.5).
     The fitted threshold of each group is the k-th smallest training score,
     k = n - floor(n * contamination). The unfitted estimator can be saved and
-    loaded, alone or as a stage of a pipeline.
+    loaded, alone or as a stage of a pipeline. A fit scores each training row
+    once; trees, scores and thresholds are kept under the checkpoint folder.
     """
 
     def __init__(self, **kwargs):
@@ -358,21 +359,19 @@ class IsolationForest(Estimator, _ForestParams, DefaultParamsReadable, DefaultPa
         fcol, idc = self.getOrDefault(self.featuresCol), self.getOrDefault(self.idCol)
         T_ = self.getOrDefault(self.numTrees)
         train, by = _keyed(dataset.where(F.col(fcol).isNotNull()), list(self.getOrDefault(self.groupCols)))
-        counts = train.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).cache()
-        nodes = fit_forests(train, by, fcol, idc, T_, self.getOrDefault(self.maxSamples), self._depth(),
-                            self.getOrDefault(self.seed), counts).cache()
+        counts = materialize(train.groupBy(*by).agg(F.count(F.lit(1)).alias("n")), "group-sizes")
+        nodes = materialize(fit_forests(train, by, fcol, idc, T_, self.getOrDefault(self.maxSamples), self._depth(),
+                                        self.getOrDefault(self.seed), counts), "trees")
         model = IsolationForestModel(nodes, None, self._settings())
-        scored = model._score(train)
-        q = self.getOrDefault(self.contamination)
+        model._scored = materialize(model._score(train), "training-scores")
+        score, q = model.getOrDefault(model.scoreCol), self.getOrDefault(self.contamination)
         fitted = counts.where(F.col("n") >= 2)
         if q == "auto":
             thresholds = fitted.select(*by, F.lit(0.5).alias("threshold"))
         else:
             ranks = fitted.withColumn("k", contamination_k(F.col("n"), q))
-            valid = scored.where(F.col(model.getOrDefault(model.scoreCol)).isNotNull())
-            thresholds = kth_smallest(valid, by, model.getOrDefault(model.scoreCol), ranks)
-        model.thresholds = thresholds.cache()
-        model._training = dataset.where(F.col(fcol).isNotNull())
+            thresholds = kth_smallest(model._scored.where(F.col(score).isNotNull()), by, score, ranks)
+        model.thresholds = materialize(thresholds, "thresholds")
         return model
 
 
@@ -386,25 +385,30 @@ class IsolationForestModel(Model, _ForestParams, MLReadable, MLWritable):
         super().__init__()
         self.nodes = nodes
         self.thresholds = thresholds
-        self._training = None
+        self._scored = None
         self._set(**{k: v for k, v in settings.items() if self.hasParam(k)})
 
     @property
     def hasSummary(self) -> bool:
         """True for a model just fitted; a model loaded from storage carries no summary."""
-        return self._training is not None
+        return self._scored is not None
+
+    @property
+    def training_labels(self) -> DataFrame:
+        """The rows that the model was fitted to, with score, threshold and prediction, as `transform` would give them.
+
+        They were scored once, during the fit. Rows without features are left out.
+        """
+        if self._scored is None:
+            raise RuntimeError("no training summary: the model was loaded from storage")
+        return self._labelled(self._scored)
 
     @property
     def summary(self) -> DataFrame:
         """Per group: training rows (num_rows) and those flagged by the fitted threshold (num_anomalies)."""
-        if self._training is None:
-            raise RuntimeError("no training summary: the model was loaded from storage")
-        by = list(self.getOrDefault(self.groupCols))
-        scored = self.transform(self._training).where(F.col(self.getOrDefault(self.predictionCol)).isNotNull())
-        return scored.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("num_rows"),
-            F.count_if(F.col(self.getOrDefault(self.predictionCol)) == 1.0).alias("num_anomalies"),
-        )
+        prediction = F.col(self.getOrDefault(self.predictionCol))
+        return self.training_labels.where(prediction.isNotNull()).groupBy(*self.getOrDefault(self.groupCols)).agg(
+            F.count(F.lit(1)).alias("num_rows"), F.count_if(prediction == 1.0).alias("num_anomalies"))
 
     def _score(self, dataset: DataFrame) -> DataFrame:
         """Rows keyed for scoring (with the constant key column when ungrouped) plus the score."""
@@ -417,10 +421,11 @@ class IsolationForestModel(Model, _ForestParams, MLReadable, MLWritable):
 
         Rows of groups without a forest keep a null score and a null prediction.
         """
+        return self._labelled(self._score(dataset))
+
+    def _labelled(self, scored: DataFrame) -> DataFrame:
         groups = list(self.getOrDefault(self.groupCols))
-        by = groups or [_ALL]
-        scored = self._score(dataset)
-        labeled = label_above(scored, self.thresholds, by, self.getOrDefault(self.scoreCol),
+        labeled = label_above(scored, self.thresholds, groups or [_ALL], self.getOrDefault(self.scoreCol),
                               self.getOrDefault(self.predictionCol))
         return labeled if groups else labeled.drop(_ALL)
 

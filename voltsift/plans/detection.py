@@ -14,12 +14,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsift.functions.rates import percent_two_decimals
 from voltsift.operators import cleaning, reports, selection
 from voltsift.operators.forest import IsolationForest, IsolationForestModel, fit_forests, fit_score_groups
+from voltsift.operators.preparation import UsableReadings
 from voltsift.operators.thresholds import contamination_k
 from voltsift.plans.readings import readings
 from voltsift.session import materialize, read_table, scratch_path
@@ -72,9 +74,7 @@ def usable_table(df: DataFrame) -> DataFrame:
 
 
 def _whole_table(df: DataFrame, contamination, max_depth, seed, keep_features=False) -> DataFrame:
-    usable = usable_table(df)
-    model = whole_table_estimator(contamination, max_depth, seed).fit(usable)
-    scored = model.transform(usable)
+    scored = whole_table_estimator(contamination, max_depth, seed).fit(usable_table(df)).training_labels
     out = scored.select(
         "meter_id", "ID", "ts", *(["features"] if keep_features else []),
         F.coalesce(F.col("anomalyScore"), F.lit(0.5)).alias("anomalyScore"),
@@ -124,6 +124,27 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.join(again, ["meter_id", "ID"])
 
 
+def estimator_roundtrip(spark: SparkSession, tables_dir: str, contamination=0.25) -> DataFrame:
+    """Fit and score with the detector as it is, and with a workflow that was saved and loaded before and after its fit.
+
+    The workflow prepares the stored readings and fits a detector that was
+    itself saved alone and loaded. Both scores and predictions of every usable
+    reading come side by side; meters with one usable reading have no model.
+    """
+    df = readings(spark, tables_dir)
+    detector = whole_table_estimator(contamination)
+    direct = detector.fit(usable_table(df)).training_labels.where(F.col("prediction").isNotNull())
+
+    paths = [_model_path(spark, name) for name in ("detector", "workflow", "fitted-workflow")]
+    detector.save(paths[0])
+    Pipeline(stages=[UsableReadings(), IsolationForest.load(paths[0])]).save(paths[1])
+    Pipeline.load(paths[1]).fit(df).save(paths[2])
+    again = PipelineModel.load(paths[2]).transform(df)
+    return direct.select("meter_id", "ID", "anomalyScore", "prediction").join(again.select(
+        "meter_id", "ID", F.col("anomalyScore").alias("anomalyScore_loaded"),
+        F.col("prediction").alias("prediction_loaded")), ["meter_id", "ID"])
+
+
 def train_first_half(spark: SparkSession, tables_dir: str, path: str | None = None) -> str:
     """Fit each meter's model on its usable readings before 2023-07-01 and store it; returns the path."""
     usable = usable_table(readings(spark, tables_dir))
