@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from voltsift.functions.rates import percent_two_decimals
 from voltsift.operators import cleaning, reports, selection
+from voltsift.operators.explanations import explain_flags
 from voltsift.operators.forest import IsolationForest, IsolationForestModel, fit_forests, fit_score_groups
 from voltsift.operators.preparation import UsableReadings
+from voltsift.operators.retraining import fit_by_period
 from voltsift.operators.thresholds import contamination_k
 from voltsift.plans.readings import readings
+from voltsift.schema import CHANNELS
 from voltsift.session import materialize, read_table, scratch_path
 
 DETECT_COLUMNS = ("meter_id", "ID", "ts", "features", "anomalyScore", "prediction")
@@ -145,6 +148,32 @@ def estimator_roundtrip(spark: SparkSession, tables_dir: str, contamination=0.25
         F.col("prediction").alias("prediction_loaded")), ["meter_id", "ID"])
 
 
+def explain_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each reading that whole-table detection flags, how far each measurement channel accounts for its score.
+
+    Each channel's share of the reading is replaced by the meter's median share
+    and the reading is scored again; the channel whose replacement lowers the
+    score most is the main cause (cause_rank 1).
+    """
+    model = whole_table_estimator().fit(usable_table(readings(spark, tables_dir)))
+    return explain_flags(model, CHANNELS).select("meter_id", "ID", "ts", "channel", "feature", "usual", "anomalyScore",
+                                                 "score_without", "cause_rank")
+
+
+def weekly_retrain_scoring(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Score each week's readings (Monday to Sunday) with a model of their meter fitted to all its readings before that week.
+
+    All weekly models and their thresholds are stored at `path` and loaded from
+    there for scoring. Readings of weeks with fewer than two earlier ones are left out.
+    """
+    usable = materialize(cleaning.usable_readings(readings(spark, tables_dir)).withColumn(
+        "week", F.to_date(F.date_trunc("week", "ts"))), "usable-weeks")
+    path = path or _model_path(spark, "weekly")
+    fit_by_period(usable, whole_table_estimator(), "week").save(path)
+    scored = IsolationForestModel.load(path).transform(usable).where(F.col("threshold").isNotNull())
+    return scored.select("meter_id", "ID", "week", "ts", "trained_on", "anomalyScore", "threshold", "prediction")
+
+
 def train_first_half(spark: SparkSession, tables_dir: str, path: str | None = None) -> str:
     """Fit each meter's model on its usable readings before 2023-07-01 and store it; returns the path."""
     usable = usable_table(readings(spark, tables_dir))
