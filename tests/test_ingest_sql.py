@@ -1,4 +1,4 @@
-"""Loading and file jobs compared with their SQL that restates its result."""
+"""Loading and file jobs, and those on a meter over time, compared with their SQL that restates its result."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 
 from tests.sql_check import assert_same
 from voltsift.plans import ingest as I
+from voltsift.plans import meters as M
 
 CASES = [
     (I.parse_reading_lines, I.PARSE_READING_LINES_SQL),
@@ -14,6 +15,9 @@ CASES = [
     (I.write_readings_by_day, I.WRITE_READINGS_BY_DAY_SQL),
     (I.export_readings_csv, I.EXPORT_READINGS_CSV_SQL),
     (I.upsert_readings, I.UPSERT_READINGS_SQL),
+    (I.merge_reading_sources, I.MERGE_READING_SOURCES_SQL),
+    (M.reporting_gaps, M.REPORTING_GAPS_SQL),
+    (M.hourly_baseline_anomalies, M.HOURLY_BASELINE_ANOMALIES_SQL),
 ]
 
 

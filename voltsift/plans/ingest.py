@@ -6,15 +6,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltsift.functions.features import as_double
 from voltsift.operators import cleaning
 from voltsift.plans.readings import readings
-from voltsift.plans.sql_fragments import READING_TS
-from voltsift.schema import READING_COLUMNS, READINGS_SCHEMA
+from voltsift.plans.sql_fragments import CHANNEL_DOUBLES, READING_TS
+from voltsift.schema import CHANNELS, READING_COLUMNS, READINGS_SCHEMA
 from voltsift.session import read_table, scratch_path
 from voltsift.sources import messages as msg
 from voltsift.sources import reading_files as rf
@@ -232,3 +234,61 @@ SELECT meter_id, ts, message_id, version, global_active_power, global_reactive_p
   sub_metering_1, sub_metering_2, sub_metering_3, received_at
 FROM parsed WHERE valid
 QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY message_id) = 1"""
+
+
+MERGED_SCHEMA = T.StructType([
+    T.StructField("meter_id", T.StringType()), T.StructField("ts", T.TimestampNTZType()), T.StructField("source", T.StringType()),
+    T.StructField("source_id", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in CHANNELS),
+    T.StructField("received_at", T.TimestampNTZType())])
+UNMERGED_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("source_id", T.LongType()),
+                                T.StructField("reason", T.StringType())])
+
+# One reading per meter and time from all three sources; the latest received wins, then stored, upload, message.
+MERGE_READING_SOURCES_SQL = f"""WITH lines_read AS ({PARSE_READING_LINES_SQL}), messages_read AS ({PARSE_METER_MESSAGES_SQL}),
+every AS (
+  SELECT 3 AS rank, 'stored' AS source, ID AS source_id, upper(trim(meter_id)) AS meter_id, {READING_TS} AS ts, {CHANNEL_DOUBLES}, received_at
+  FROM power_readings
+  UNION ALL SELECT 2, 'upload', line_id, upper(trim(meter_id)), {READING_TS}, {CHANNEL_DOUBLES}, u.received_at
+  FROM lines_read u JOIN (SELECT upload_id, line_no, line_id FROM reading_lines) l ON l.upload_id = u.upload_id AND l.line_no = u.line_no
+  UNION ALL SELECT 1, 'message', message_id, upper(trim(meter_id)), ts, {CHANNEL_DOUBLES}, received_at FROM messages_read WHERE valid)
+SELECT meter_id, ts, source, source_id, global_active_power, global_reactive_power, voltage, global_intensity,
+  sub_metering_1, sub_metering_2, sub_metering_3, received_at
+FROM every WHERE ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY received_at DESC, rank DESC, source_id DESC) = 1"""
+
+
+def merge_sources(stored: DataFrame, lines: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One reading per meter and time from stored readings, uploaded lines and telemetry messages, and what could not be used.
+
+    The candidate received last wins whole; ties go to stored readings, then
+    uploads, then messages, then the greater id. The second table names rejected
+    lines, invalid messages and readings without a valid time, with the reason.
+    """
+    parsed = msg.parse_messages(messages)
+    sources = [("stored", "ID", cleaning.with_ts(stored)), ("upload", "line_id", cleaning.with_ts(rf.parse_lines(lines, ("line_id",)))),
+               ("message", "message_id", parsed.where("valid"))]
+    every = reduce(DataFrame.unionByName, [
+        df.select(F.lit(len(sources) - i).alias("rank"), F.lit(name).alias("source"), F.col(id_col).alias("source_id"),
+                  F.upper(F.trim("meter_id")).alias("meter_id"), "ts", *(as_double(c).alias(c) for c in CHANNELS), "received_at")
+        for i, (name, id_col, df) in enumerate(sources)])
+    best = F.max(F.struct("received_at", "rank", "source_id", "source", *CHANNELS)).alias("best")
+    merged = every.where(F.col("ts").isNotNull()).groupBy("meter_id", "ts").agg(best).select("meter_id", "ts", "best.*")
+    unused = every.where(F.col("ts").isNull()).select("source", "source_id", F.lit("no valid time").alias("reason"))
+    for name, id_col, rows, reason in (
+            ("upload", "line_id", rf.split_lines(lines).where(F.col("field_count") != 9), F.lit("not nine fields")),
+            ("message", "message_id", parsed.where(~F.col("valid")), F.lit("no valid message"))):
+        unused = unused.unionByName(rows.select(F.lit(name).alias("source"), F.col(id_col).alias("source_id"), reason.alias("reason")))
+    return merged.select(*MERGED_SCHEMA.names), unused
+
+
+def merge_reading_sources(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write one table of readings merged from all three sources, so that detection can run over them together.
+
+    What could not be used is listed in `<target>_quarantine`.
+    """
+    target = target or scratch_path(spark, "merged", uuid.uuid4().hex)
+    merged, unused = merge_sources(readings(spark, tables_dir), reading_lines(spark, tables_dir),
+                                   read_table(spark, tables_dir, "meter_messages"))
+    replace_rows(unused, f"{target}_quarantine")
+    replace_rows(merged, target)
+    return read_version(spark, target, MERGED_SCHEMA)

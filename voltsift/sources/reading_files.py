@@ -48,8 +48,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return data.withColumn("_fields", fields).withColumn("field_count", F.size("_fields"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed readings from the lines with exactly nine fields."""
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed readings from the lines with exactly nine fields, with the columns `keep` of their lines."""
     split = split_lines(lines).where(F.col("field_count") == 9)
     f = F.col("_fields")
     cols = [
@@ -60,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f[1].alias("Time"),
     ]
     cols += [measurement(f[i + 2], c).alias(c) for i, c in enumerate(CHANNELS)]
-    cols += [F.col("received_at")]
+    cols += [F.col("received_at"), *keep]
     return split.select(*cols)
 
 
