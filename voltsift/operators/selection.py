@@ -13,14 +13,15 @@ per-partition offsets from a table with at most two rows per partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltsift.session import materialize
+
 
 def id_range(df: DataFrame, cursor: int, size: int = 50, id_col: str = "ID") -> DataFrame:
     """Rows with cursor < ID <= cursor + size. Both bounds reach the scan as pushed filters."""
@@ -91,13 +92,15 @@ def number_within(
     order: Sequence[str],
     out: str = "seq",
     partitions: int | None = None,
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> DataFrame:
     """Number each group's rows 1, 2, ... in `order`, without gaps, for groups of any size.
 
     `order` must make rows unique within a group (end it with a unique id).
     One range shuffle on (keys, order); a hot group spreads over many
     partitions. Offsets for groups that span partitions come from a table with
-    at most two rows per partition, broadcast under that proven bound.
+    at most two rows per partition, broadcast under that proven bound. `store`
+    writes the numbered rows to a table and reads them back.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -112,10 +115,9 @@ def number_within(
             T.StructField("_first", T.BooleanType()),
         ]
     )
-    # One rank pass; its output is persisted so that the summaries below and the
-    # final join read the same partitions (a re-run of the range shuffle could
-    # sample different bounds). Lost blocks are recomputed from the same shuffle.
-    ranked = ranged.mapInPandas(_rank_in_partition(keys), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    # One rank pass, written out so that the summaries below and the final join
+    # read the same partitions (a re-run of the range shuffle could sample other bounds).
+    ranked = store(ranged.mapInPandas(_rank_in_partition(keys), schema), "ranks")
 
     heads = ranked.where(F.col("_first")).select("_pid", *keys).distinct()
     spans = ranked.join(F.broadcast(heads.select(*keys).distinct()), keys, "left_semi").groupBy("_pid", *keys).agg(

@@ -17,7 +17,7 @@ from voltsift.operators.forest import IsolationForestModel
 from voltsift.plans.detection import SPLIT_INSTANT, detect_bounded
 from voltsift.operators import selection
 from voltsift.schema import READINGS_SCHEMA
-from voltsift.streaming.batches import landed_files, run_batches, state_before
+from voltsift.streaming.batches import BatchTables, landed_files, run_batches, state_before
 
 SCORED_COLUMNS = ("meter_id", "ID", "ts", "anomalyScore", "threshold", "prediction")
 
@@ -72,14 +72,16 @@ def start_latest_detection(spark: SparkSession, source: str, out: str, state: st
     readings; verdicts go to `out/batch=<id>`. Both writes replace their own
     batch folder, so a replayed batch changes nothing.
     """
+    tables = BatchTables(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tables.begin(batch_id)
         fresh = cleaning.with_ts(batch)
         previous = state_before(spark, state, batch_id, fresh.schema)
         if previous is not None:
             fresh = fresh.unionByName(previous)
         kept = selection.latest_n(fresh, n)
-        kept.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        tables.leave_state(kept, state)
         kept = spark.read.parquet(f"{state}/batch={batch_id}").drop("rank")
         verdicts = detect_bounded(kept, contamination, max_depth, seed).withColumn("batch_id", F.lit(batch_id))
         verdicts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
