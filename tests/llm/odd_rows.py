@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 LONG = "the quick brown fox jumps over the lazy dog and runs away from here " * 3000
 
@@ -24,3 +26,10 @@ def odd_documents(spark):
 
 def no_documents(spark):
     return spark.createDataFrame([], COLUMNS)
+
+
+def clashing_documents(spark):
+    """The odd documents with columns named like those that operators work with, and one with a dot in its name."""
+    docs = odd_documents(spark)
+    names = ("mix", "mix_copies", "key", "row", "copy", "__id", "label", "total", "a.b")
+    return docs.select("*", *(F.concat(F.lit(n), F.coalesce("source", F.lit(""))).alias(n) for n in names))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.llm.odd_rows import no_documents, odd_documents
 from voltsift.llm import toxicity as t
 
@@ -39,3 +41,8 @@ def test_odd_rows(spark):
     assert t.score_toxicity(no_documents(spark), model).count() == 0
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 0)], "doc_id long, toxic int")
     assert t.fit_toxicity(docs, labels).lexicon == {}
+
+
+@pytest.mark.parametrize("disguise", ["nasty", "ｎａｓｔｙ", "𝐧𝐚𝐬𝐭𝐲", "n̶a̷s̶t̷y̶", "na​s­ty", "n.a.s.t.y", "N-4-5-7-Y", "nаstу"])
+def test_disguised_words_are_folded(disguise):
+    assert t.folded_words(f"so {disguise}, e.g. this") == ["so", "nasty", "e", "g", "this"]

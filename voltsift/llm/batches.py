@@ -48,9 +48,20 @@ def map_texts(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict
 
 def documents(df: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
     """The id and text under fixed names, so that other columns of `df` cannot clash with results."""
-    return df.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *more)
+    return df.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"), *more)
 
 
 def id_type(df: DataFrame, id_col: str) -> str:
     """The id column's type as schema text."""
     return df.schema[id_col].dataType.simpleString()
+
+
+def wrap_rows(docs: DataFrame, text_col: str) -> DataFrame:
+    """Each row's text beside its other columns as one value, `row`, so that none can clash in Python code."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col]
+    return docs.select(F.struct(*others).alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
+
+
+def unwrap_rows(rows: DataFrame, columns: list[str], text_col: str) -> DataFrame:
+    """The documents that `wrap_rows` wrapped, with their `columns`."""
+    return rows.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.c{i}").alias(c) for i, c in enumerate(columns)])

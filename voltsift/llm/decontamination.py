@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.llm.batches import documents, id_type, map_texts
+from voltsift.llm.batches import documents, id_type, map_texts, unwrap_rows, wrap_rows
 
 WINDOW_WORDS = 13
 # ASCII letters and digits, and every character beyond ASCII (its UTF-8 bytes).
@@ -175,12 +175,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                   part_bytes: int = PART_BYTES, size: int = WINDOW_WORDS) -> DataFrame:
     """The documents, with all their columns, without contaminated ones.
 
-    With `spans`, contaminated documents stay and lose the benchmark windows instead.
+    With `spans`, contaminated documents stay and lose the benchmark windows instead. Null and empty texts hold none.
     """
-    columns = docs.columns
-    # The row travels as one value beside its text, so no column can clash and nothing is joined back.
-    wrapped = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns if c != text_col]).alias("row"),
-                          F.col(text_col).cast("string").alias("text"))
+    wrapped = wrap_rows(docs, text_col)  # rows stay beside their texts, so nothing is joined back
     found = find_benchmark_windows(wrapped, benchmark, "row", "text", size=size, part_bytes=part_bytes)
 
     def act(batches):
@@ -194,8 +191,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                 yield pa.record_batch([b.column("doc_id"), b.column("text")], ["row", "text"]).filter(
                     pa.array([not k for k in bad], pa.bool_()))
 
-    kept = found.mapInArrow(act, wrapped.schema)
-    return kept.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in columns])
+    return unwrap_rows(found.mapInArrow(act, wrapped.schema), docs.columns, text_col)
 
 
 def benchmark_contamination(spark, tables_dir: str) -> DataFrame:

@@ -124,8 +124,10 @@ def mix_documents(docs: DataFrame, share: float = 1.5, max_epochs: float = 2.0)
     """
     sizes = document_sizes(docs)
     plan = plan_mix(sizes, cycled_weights(sizes), share, max_epochs)
-    taken = with_copies(docs, plan).where("mix_copies > 0")
-    return taken.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    # The columns travel as one, so that none can clash.
+    rows = docs.select("doc_id", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    taken = with_copies(rows, plan).where("mix_copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("row.*")
 
 
 def source_mix(spark, tables_dir: str) -> DataFrame:

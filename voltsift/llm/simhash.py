@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltsift.llm.batches import documents, id_type, map_texts
@@ -249,14 +249,13 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows repeated as a whole count as copies, so one of them stays.
     """
-    from pyspark.sql import Window
-
     groups = near_duplicates(docs, id_col, text_col, shingle_words, distance)
-    first = groups.select(F.col("first_id").alias("__id"), F.col("first_hash").alias("__hash")).distinct()
-    marked = docs.withColumn("__text", F.xxhash64(F.col(text_col).cast("string")))
-    kept = marked.join(first, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__hash")))
-    one = Window.partitionBy("__id", "__hash").orderBy("__id")
-    return (kept.withColumn("__copy", F.row_number().over(one)).where("__copy = 1").select(*docs.columns))
+    first = groups.select(F.struct(F.col("first_id").alias("id"), F.col("first_hash").alias("hash")).alias("key")).distinct()
+    # The columns travel as one, so that none can clash; equal keys include null ids.
+    rows = documents(docs, id_col, text_col, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).select(
+        F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).alias("key"), "row")
+    one = Window.partitionBy("key").orderBy("key")
+    return rows.join(first, "key").withColumn("copy", F.row_number().over(one)).where("copy = 1").select("row.*")
 
 
 def near_duplicate_groups(spark, tables_dir: str) -> DataFrame:

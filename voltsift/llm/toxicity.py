@@ -1,7 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched in one pass over folded text.
 
 Folding undoes disguises (letters of other alphabets that look Latin, digits
-and signs that stand for letters). The lexicon holds word beginnings and whole
+and signs that stand for letters, wide and ornamental letters, stacked accents,
+invisible characters, letters set apart by signs). Accents that belong to a
+letter of some language stay: without them, harmless words would fall together. The lexicon holds word beginnings and whole
 words that mark toxic documents, each weighted by its log odds; phrases in which
 such a word is harmless are exceptions. All are matched by one Aho-Corasick
 automaton. The summed weight and the same sum over the text's length give the score.
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.llm.batches import documents, map_texts
+from voltsift.llm.batches import documents, map_texts, unwrap_rows, wrap_rows
 from voltsift.llm.labelled import fitting_sample, is_held_out
 from voltsift.llm.logistic import fit_logistic
 
@@ -29,6 +32,10 @@ LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 }
 FOLD = str.maketrans(LOOKALIKES)
+# Accents that form no letter with the one before, and characters without width.
+UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
+# Single letters with one sign between each and the next, as in "w.o.r.d".
+SET_APART = re.compile(r"(?<![^\W_])[^\W_](?:[.*_-][^\W_]){2,}(?![^\W_])")
 WORD = re.compile(r"[^\W_]+")
 SHORTEST, LONGEST = 4, 8
 ROWS_PER_CLASS = 10_000
@@ -38,8 +45,12 @@ LEAST_ODDS = 2.5
 
 
 def folded_words(text: str | None) -> list[str]:
-    """Lower-case words of a text with look-alike characters replaced."""
-    return WORD.findall((text or "").lower().translate(FOLD))
+    """Lower-case words of a text with its disguises undone."""
+    text = text or ""
+    if not text.isascii():
+        text = UNSEEN.sub("", unicodedata.normalize("NFKC", text))
+    text = SET_APART.sub(lambda m: m[0][::2], text)
+    return WORD.findall(text.lower().translate(FOLD))
 
 
 def terms(word: str) -> list[str]:
@@ -130,10 +141,11 @@ def _lexicon(odds: dict[str, float]) -> dict[str, float]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
+                 rows_per_class: int = ROWS_PER_CLASS, terms_kept: int = TERMS_KEPT) -> ToxicityModel:
     """Learn lexicon, exceptions and score weights from labelled documents that are not held out.
 
-    Fits on at most `rows_per_class` documents of each class. A term needs to
+    Fits on at most `rows_per_class` documents of each class, and keeps the `terms_kept` strongest entries of the lexicon
+    and as many of the commonest exceptions. A term needs to
     occur in 0.5% of the toxic ones, each time between other words, so a group
     of near copies can't coin one. Without labelled documents of both classes the lexicon is empty and every score is low.
     """
@@ -143,22 +155,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not harmless or not toxic:
         return ToxicityModel({})
     enough = max(6, math.ceil(0.005 * toxic))
-    common = (_term_counts(sample.where("label = 1")).where(F.col("toxic") >= enough)
-              .orderBy(F.desc("toxic"), "term").limit(20 * TERMS_KEPT).select("term").collect())
+    common = _term_counts(sample.where("label = 1")).where(F.col("toxic") >= enough).select("term").collect()
     counted = _term_counts(sample, [r["term"] for r in common]).collect()
     odds = {r["term"]: math.log((r["toxic"] + 0.5) / (toxic + 1)) - math.log((r["harmless"] + 0.5) / (harmless + 1))
             for r in counted}
     lexicon = _lexicon(_in_varied_places(sample, {t: w for t, w in odds.items() if w >= LEAST_ODDS}, enough))
-    lexicon = dict(sorted(lexicon.items(), key=lambda x: (-x[1], x[0]))[:TERMS_KEPT])
+    lexicon = dict(sorted(lexicon.items(), key=lambda x: (-x[1], x[0]))[:terms_kept])
     model = ToxicityModel(lexicon)
-    model.exceptions = _exceptions(sample, model)
+    if not lexicon:  # nothing to tell the classes apart: every score is low
+        return model
+    model.exceptions = _exceptions(sample, model, terms_kept)
     points = _features(sample, model, "label").select("label", "total", "density").toPandas()
     x, y = points[["total", "density"]].to_numpy(float), points["label"].to_numpy(float)
     model.weights = tuple(fit_logistic(x, y))
     return model
 
 
-def _exceptions(sample: DataFrame, model: ToxicityModel) -> list[str]:
+def _exceptions(sample: DataFrame, model: ToxicityModel, kept: int) -> list[str]:
     """Pairs of neighbouring words that hold a lexicon entry and occur mainly in harmless documents."""
     def start():
         automaton = model.automaton()
@@ -177,7 +190,7 @@ def _exceptions(sample: DataFrame, model: ToxicityModel) -> list[str]:
     pairs = map_texts(sample.select("text", "label"), start, "pair string, harmless long, toxic long")
     mild = (pairs.groupBy("pair").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
             .where((F.col("harmless") >= 5) & (F.col("harmless") > 4 * F.col("toxic")))
-            .orderBy(F.desc("harmless"), "pair").limit(TERMS_KEPT))
+            .orderBy(F.desc("harmless"), "pair").limit(kept))
     return [r["pair"] for r in mild.collect()]
 
 
@@ -210,17 +223,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, that the model doesn't call toxic; texts are scored where they lie."""
+    """The documents, with all their columns, that the model doesn't call toxic; texts are scored where they lie.
+
+    Null and empty texts hold nothing toxic and stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
         own = shared.value
         automaton = own.automaton()
         for batch in batches:
-            found = [own.features(automaton, t) for t in batch.column(text_col).to_pylist()]
+            found = [own.features(automaton, t) for t in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(own.score(np.array(found, float).reshape(-1, 2)) < 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    rows = wrap_rows(docs, text_col)
+    return unwrap_rows(rows.mapInArrow(keep, rows.schema), docs.columns, text_col)
 
 
 def toxicity_scores(spark, tables_dir: str) -> DataFrame:
