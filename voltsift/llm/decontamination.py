@@ -180,18 +180,23 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     wrapped = wrap_rows(docs, text_col)  # rows stay beside their texts, so nothing is joined back
     found = find_benchmark_windows(wrapped, benchmark, "row", "text", size=size, part_bytes=part_bytes)
 
-    def act(batches):
+    ends = F.transform(F.array_sort("found"), lambda x: F.struct(x["start"].alias("start"), (x["start"] + x["width"]).alias("end")))
+    hit = F.aggregate(  # words inside any window, as _hit_words counts them
+        ends, F.struct(F.lit(0).alias("until"), F.lit(0).alias("hit")),
+        lambda a, x: F.struct(F.greatest(a["until"], x["end"]).alias("until"),
+                              (a["hit"] + F.greatest(F.lit(0), x["end"] - F.greatest(a["until"], x["start"]))).alias("hit")),
+        lambda a: a["hit"])
+    bad = (F.size("found") > 0) & (hit * SHARE >= F.col("n_words"))
+    found = found.withColumnRenamed("doc_id", "row")
+    if not spans:
+        return unwrap_rows(found.where(~bad), docs.columns, text_col)
+
+    def cut(batches):
         for b in batches:
-            hits = b.column("found").to_pylist()
-            bad = [bool(x) and _hit_words(x) * SHARE >= n for x, n in zip(hits, b.column("n_words").to_pylist())]
-            if spans:
-                texts = [remove_spans(t, x) if k else t for t, x, k in zip(b.column("text").to_pylist(), hits, bad)]
-                yield pa.record_batch([b.column("doc_id"), pa.array(texts, pa.string())], ["row", "text"])
-            else:
-                yield pa.record_batch([b.column("doc_id"), b.column("text")], ["row", "text"]).filter(
-                    pa.array([not k for k in bad], pa.bool_()))
-
-    return unwrap_rows(found.mapInArrow(act, wrapped.schema), docs.columns, text_col)
+            texts = [remove_spans(t, x) if k else t for t, x, k in zip(*(b.column(c).to_pylist() for c in ("text", "found", "bad")))]
+            yield pa.record_batch([b.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+
+    return unwrap_rows(found.withColumn("bad", bad).mapInArrow(cut, wrapped.schema), docs.columns, text_col)
 
 
 def benchmark_contamination(spark, tables_dir: str) -> DataFrame:

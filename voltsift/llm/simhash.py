@@ -250,10 +250,12 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows repeated as a whole count as copies, so one of them stays.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle_words, distance)
-    first = groups.select(F.struct(F.col("first_id").alias("id"), F.col("first_hash").alias("hash")).alias("key")).distinct()
+    # One type on both sides, so that the join's shuffle also serves the window.
+    key = lambda i, h: F.struct(F.col(i).alias("id"), h.alias("hash")).cast(f"struct<id:{id_type(docs, id_col)},hash:bigint>").alias("key")
+    first = groups.select(key("first_id", F.col("first_hash"))).distinct()
     # The columns travel as one, so that none can clash; equal keys include null ids.
     rows = documents(docs, id_col, text_col, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).select(
-        F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).alias("key"), "row")
+        key("doc_id", F.xxhash64("text")), "row")
     one = Window.partitionBy("key").orderBy("key")
     return rows.join(first, "key").withColumn("copy", F.row_number().over(one)).where("copy = 1").select("row.*")
 

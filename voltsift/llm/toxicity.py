@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.llm.batches import documents, map_texts, unwrap_rows, wrap_rows
+from voltsift.llm.batches import documents, map_texts, slices, unwrap_rows, wrap_rows
 from voltsift.llm.labelled import fitting_sample, is_held_out
 from voltsift.llm.logistic import fit_logistic
 
@@ -35,6 +35,7 @@ FOLD = str.maketrans(LOOKALIKES)
 # Accents that form no letter with the one before, and characters without width.
 UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
 # Single letters with one sign between each and the next, as in "w.o.r.d".
+APART = re.compile(r"[.*_-][^\W_][.*_-]")
 SET_APART = re.compile(r"(?<![^\W_])[^\W_](?:[.*_-][^\W_]){2,}(?![^\W_])")
 WORD = re.compile(r"[^\W_]+")
 SHORTEST, LONGEST = 4, 8
@@ -49,7 +50,8 @@ def folded_words(text: str | None) -> list[str]:
     text = text or ""
     if not text.isascii():
         text = UNSEEN.sub("", unicodedata.normalize("NFKC", text))
-    text = SET_APART.sub(lambda m: m[0][::2], text)
+    if APART.search(text):
+        text = SET_APART.sub(lambda m: m[0][::2], text)
     return WORD.findall(text.lower().translate(FOLD))
 
 
@@ -233,8 +235,10 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
         own = shared.value
         automaton = own.automaton()
         for batch in batches:
-            found = [own.features(automaton, t) for t in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array(own.score(np.array(found, float).reshape(-1, 2)) < 0.5))
+            for part in slices(batch):
+                found = [own.features(automaton, t) for t in part.column("text").to_pylist()]
+                yield part.filter(pa.array(own.score(np.array(found, float).reshape(-1, 2)) < 0.5))
+            pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     rows = wrap_rows(docs, text_col)
     return unwrap_rows(rows.mapInArrow(keep, rows.schema), docs.columns, text_col)
