@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -75,14 +76,17 @@ def labelled_windows(text: str, width: int = SAMPLE_WIDTH) -> list[tuple[bytes,
     return out
 
 
-def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Tagger | None:
+def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", windows_of_text: int = 8) -> Tagger | None:
     """Train on windows labelled by the exact patterns, from a sample of at most 4,000 different texts and 3,000 windows.
 
+    A text gives at most `windows_of_text` windows, chosen by hash from all of it.
+
     None if no document holds a number or an @.
     """
     def start():
         def work(rows: pa.RecordBatch) -> dict:
-            windows = [w for t in rows.column("text").to_pylist() for w in labelled_windows(t)[:8]]
+            windows = [w for t in rows.column("text").to_pylist()
+                       for w in sorted(labelled_windows(t), key=lambda w: zlib.crc32(w[0]))[:windows_of_text]]
             return {"kinds": [w[0] for w in windows], "tags": [w[1] for w in windows]}
         return work
 
