@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
+
+import numpy as np
 
 from tests.llm.odd_rows import no_documents, odd_documents
 from voltsift.llm import decontamination as d
@@ -63,3 +66,17 @@ def test_removing_documents_or_spans(spark):
     texts = {r.doc_id: r.text for r in docs.collect()}
     cut = {r.doc_id: r.text for r in d.decontaminate(docs, items, spans=True).collect()}
     assert cut[7] == texts[7].replace("déjà vu", "") and cut[3] is None and cut[1] == texts[1]
+
+
+def test_windows_take_little_memory():
+    rng = np.random.default_rng(5)
+    vocabulary = np.array([f"w{i:05d}" for i in range(50_000)])
+    items = [(str(i), " ".join(vocabulary[rng.integers(0, 50_000, 500)])) for i in range(600)]
+    size = sum(len(t) for _, t in items)
+    tracemalloc.start()
+    windows = d.WindowSet(items + items[:50])
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 8 * size and peak < 16 * size  # a tenth of that for the words, which do not grow with the text
+    own = np.array([windows.numbers[w] for w in d.words(items[7][1])], np.int32)
+    assert windows.find(own) == [(i, 13, ["7"]) for i in range(488)]

@@ -28,47 +28,74 @@ def words(text: str | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Every window of the benchmark items, as numbers of the words that occur in them."""
+    """Every window of the benchmark items, as numbers of the words that occur in them.
+
+    All is held in arrays, about 20 bytes for each word of the benchmark: its
+    words as numbers (`coded`), and for each width of window the sorted hashes,
+    a place where the window stands, and the range of `owners` (items) it has.
+    """
 
     def __init__(self, items: list[tuple[str, str]], size: int = WINDOW_WORDS):
         self.numbers: dict[bytes, int] = {}
-        self.items: dict[bytes, set[str]] = {}
-        for item, text in items:
-            coded = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text)], np.int32)
-            width = min(size, len(coded))
-            for i in range(len(coded) - width + 1 if width else 0):
-                self.items.setdefault(coded[i:i + width].tobytes(), set()).add(item)
-        hashed: dict[int, list[np.ndarray]] = {}
-        for window in self.items:
-            coded = np.frombuffer(window, np.int32)
-            hashed.setdefault(len(coded), []).append(self._hashes(coded, np.zeros(1, np.int64), len(coded)))
-        self.hashes = {width: np.unique(np.concatenate(h)) for width, h in hashed.items()}
+        self.names = sorted({item for item, _ in items})
+        place = {name: i for i, name in enumerate(self.names)}
+        texts = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text)], np.int32)
+                 for _, text in items]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        self.coded = np.concatenate([*texts, np.zeros(0, np.int32)])
+        owner = np.array([place[item] for item, _ in items], np.int32)
+        widths = np.minimum(lengths, size)
+        self.tables = {int(w): self._table(begins[widths == w], lengths[widths == w] - w + 1, owner[widths == w], int(w))
+                       for w in np.unique(widths[widths > 0])}
+
+    def _table(self, begins: np.ndarray, counts: np.ndarray, owner: np.ndarray, width: int) -> tuple:
+        """Seed, hashes, places, ranges of owners and owners of all windows of one width."""
+        starts = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        owner = np.repeat(owner, counts)
+        for seed in range(1, 100):
+            hashes = self._hashes(self.coded, starts, width, seed)
+            order = np.lexsort([owner, hashes])
+            hashes, places, owners = hashes[order], starts[order], owner[order]
+            new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+            again = np.flatnonzero(~new)
+            if self._equal(self.coded, places[again], places[again - 1], width).all():
+                break  # no two different windows share a hash
+        other = new | np.concatenate([[True], owners[1:] != owners[:-1]])
+        first = np.flatnonzero(new[other])
+        return seed, hashes[new], places[new], np.append(first, other.sum()), owners[other]
+
+    def _equal(self, coded: np.ndarray, starts: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+        """Whether the windows of `coded` at `starts` are those of the benchmark at `places`."""
+        same = np.ones(len(starts), bool)
+        for i in range(width):
+            same &= coded[starts + i] == self.coded[places + i]
+        return same
 
     @staticmethod
-    def _hashes(coded: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    def _hashes(coded: np.ndarray, starts: np.ndarray, width: int, seed: int) -> np.ndarray:
         """A 64-bit hash of each window of `width` numbers that begins at `starts`."""
-        out = np.zeros(len(starts), np.uint64)
+        out = np.full(len(starts), seed, np.uint64)
         for i in range(width):
             out = out * np.uint64(0x9E3779B97F4A7C15) + coded[starts + i].astype(np.uint64)
             out ^= out >> np.uint64(29)
         return out
 
-    def find(self, coded: np.ndarray) -> list[tuple[int, int, set[str]]]:
-        """Start, width and items of every benchmark window in a row of word numbers (0: no benchmark word)."""
+    def find(self, coded: np.ndarray) -> list[tuple[int, int, list[str]]]:
+        """Start, width and sorted items of every benchmark window in a row of word numbers (0: no benchmark word)."""
         found = []
         unknown = np.concatenate([[0], np.cumsum(coded == 0)])
-        for width, hashes in self.hashes.items():
+        for width, (seed, hashes, places, ranges, owners) in self.tables.items():
             if len(coded) < width:
                 continue
             starts = np.flatnonzero(unknown[width:] == unknown[:-width])  # windows of benchmark words only
-            if not len(starts):
-                continue
-            own = self._hashes(coded, starts, width)
+            own = self._hashes(coded, starts, width, seed)
             at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-            for i in starts[hashes[at] == own].tolist():
-                items = self.items.get(coded[i:i + width].tobytes())  # equal hashes are no proof
-                if items:
-                    found.append((i, width, items))
+            starts, at = starts[hashes[at] == own], at[hashes[at] == own]
+            same = self._equal(coded, starts, places[at], width)  # equal hashes are no proof
+            starts, at = starts[same], at[same]
+            items = {k: [self.names[i] for i in owners[ranges[k]:ranges[k + 1]]] for k in np.unique(at).tolist()}
+            found += [(i, width, items[k]) for i, k in zip(starts.tolist(), at.tolist())]
         return found
 
 
@@ -90,7 +117,7 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, id_col: str =
     """Benchmark windows in every document: doc_id, text, n_words, found (start and width in words, items).
 
     A window is `size` words in a row, or all words of a shorter item. The
-    windows are broadcast as a hash set, part by part if the benchmark is large;
+    windows are broadcast as sorted hashes, part by part if the benchmark is large;
     each part is one pass over rows that stay where they are. Null texts have no
     words, and null item ids or texts no windows.
     """
@@ -114,7 +141,7 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, id_col: str =
                 found = rows.column("found").to_pylist()
                 for i, width, items in own.find(coded):
                     row = int(np.searchsorted(begins, i, "right")) - 1
-                    found[row].append({"start": i - int(begins[row]), "width": width, "items": sorted(items)})
+                    found[row].append({"start": i - int(begins[row]), "width": width, "items": items})
                 return {"doc_id": rows.column("doc_id"), "text": rows.column("text"), "n_words": counts, "found": found}
             return work
 
