@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -76,6 +77,21 @@ def test_keys_of_known_services_are_added():
     assert found == ["github"]
 
 
+def test_web_tokens_are_found_in_linear_time():
+    rule = next(r for r in s.RULES if r.name == "jwt")
+    plain = r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"
+    rng, found = random.Random(3), 0
+    for _ in range(20_000):  # made up
+        text = "".join(rng.choice(["eyJ", "eyJabcdefghij.", ".", ".eyJ", "abcdefghij", "a-_", " "]) for _ in range(rng.randint(3, 14)))
+        want = [m.span() for m in re.finditer(plain, text)]
+        assert [m.span(rule.part) for m in re.finditer(rule.pattern, text)] == want, text
+        found += len(want)
+    assert found > 500
+    for text in ("eyJ" * 1_000_000, "eyJ" * 500_000 + ".eyJ" + "eyJ" * 500_000):
+        begin = time.process_time()
+        assert not re.search(rule.pattern, text) and time.process_time() - begin < 5
+
+
 def test_automaton_equals_regular_expressions():
     rng = random.Random(1)
     patterns = [r"ab+c", r"(a|bc){2,3}d", r"x[^ab\x00]?y*z", r"(ab|c)*d{2}", r"a{0,2}b{3,}"]

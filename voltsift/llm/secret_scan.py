@@ -19,6 +19,7 @@ class SecretRule:
     """`mark` is the least that every match contains, for the automaton; `pattern` and `valid` give the exact spans.
 
     `general` rules find secrets of any service; the others know the keys of one.
+    `part` is the group of `pattern` that is the secret, if not all of it.
     """
 
     name: str
@@ -27,6 +28,7 @@ class SecretRule:
     valid: Callable[[re.Match], bool] = bool
     ignore_case: bool = False
     general: bool = False
+    part: int = 0
 
 
 NAMES = "(password|passwd|secret|token|api_?key)"
@@ -41,7 +43,9 @@ RULES = [
     SecretRule("slack", "xox[abprs]-", "xox[abprs]-[0-9]{6,}-[0-9A-Za-z-]{10,}"),
     SecretRule("google", "AIza", "AIza[0-9A-Za-z_-]{35}"),
     SecretRule("stripe", "[rs]k_live_", "[rs]k_live_[0-9A-Za-z]{16,}"),
-    SecretRule("jwt", "eyJ", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # Looks ahead once for each run of letters, so that runs full of "eyJ" take no longer than others.
+    SecretRule("jwt", "eyJ", r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10})"
+                             r"[A-Za-z0-9_-]*?(eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)", part=1),
 ]
 
 
@@ -59,7 +63,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         def work(rows: pa.RecordBatch) -> dict:
             texts = rows.column("text").to_pylist()
             hits = automaton.find([(t or "").encode("utf-8", "replace") for t in texts])
-            spans = [sorted((m.start(), k, m.end()) for k, r in enumerate(rules) if hit >> k & 1
+            spans = [sorted((m.start(r.part), k, m.end()) for k, r in enumerate(rules) if hit >> k & 1
                             for m in exact[k].finditer(text) if r.valid(m)) if hit else []
                      for text, hit in zip(texts, hits.tolist())]
             return {"doc_id": rows.column("doc_id"),
