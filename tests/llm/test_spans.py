@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -10,6 +11,7 @@ import time
 import numpy as np
 import pytest
 
+from tests.conftest import data_root
 from tests.llm.odd_rows import no_documents, odd_documents
 from voltsift.llm import personal_data as p
 from voltsift.llm import secret_scan as s
@@ -116,6 +118,51 @@ def test_tagger_learns_the_patterns_and_finds_more(spark, sf_mid):
     assert p.fit_tagger(no_documents(spark)) is None
 
 
+def test_tagger_finds_other_spellings_in_unseen_texts(spark):
+    docs = spark.read.parquet(f"{data_root()}/sf0.1/documents.parquet").where("text is not null")
+    tagger = p.fit_tagger(docs.where("xxhash64(text) % 2 = 0"))
+    texts = [r.text for r in docs.where("xxhash64(text) % 2 <> 0").select("text").distinct().collect()]
+    altered = [(t, [x for x in spans if p.plausible(x[0], t[x[1]:x[2]])]) for t, spans in map(p.altered_copy, texts)]
+    # Contacts and numbers made up for the test.
+    altered.append(("Write to jo.doe (at) mail.example.org, or from 10[.]20[.]30[.]40 any day.", [(0, 9, 37), (1, 47, 64)]))
+    found = p.tagged_spans(tagger, [t for t, _ in altered])
+    right = sum(len(set(spans) & set(own)) for (_, spans), own in zip(altered, found))
+    assert not any(set(spans) & set(p.exact_spans(t)) for t, spans in altered)
+    assert right >= 0.9 * sum(len(spans) for _, spans in altered) > 90 and right >= 0.9 * sum(map(len, found))
+    assert not p.plausible(2, "4111.1111.1111.1112") and p.plausible(2, "4111.1111.1111.1111")
+
+
+def test_best_tags_and_gradients_equal_plain_ones():
+    rng = np.random.default_rng(4)
+    draw = lambda *shape: 0.4 * rng.standard_normal(shape)
+    tagger = sequence_tagger.Tagger({
+        "inputs": draw(sequence_tagger.KINDS, 8), "recur": draw(2, 8), "inputs_back": draw(sequence_tagger.KINDS, 8),
+        "recur_back": draw(2, 8), "output": draw(4, 3), "bias": draw(3), "links": draw(3, 3)})
+    kinds, tags = rng.integers(0, sequence_tagger.KINDS, (5, 6)), rng.integers(0, 3, (5, 6))
+    paths = np.array(list(itertools.product(range(3), repeat=5)))
+
+    def totals():
+        """The score of every row of tags, for each text."""
+        scores, links = tagger.scores(kinds), tagger.weights["links"]
+        return np.stack([sum(scores[t, paths[:, t], r] for t in range(5)) + links[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+                         for r in range(6)])
+
+    def loss():
+        own = [int(np.flatnonzero((paths == tags[:, r]).all(axis=1))[0]) for r in range(6)]
+        return np.mean([np.log(np.exp(x).sum()) - x[i] for x, i in zip(totals(), own)])
+
+    assert (tagger.decode(kinds) == paths[totals().argmax(axis=1)].T).all()
+    for name, gradient in tagger.gradients(kinds, tags).items():
+        weight = tagger.weights[name]
+        for at in [np.unravel_index(i, weight.shape) for i in np.argsort(-np.abs(gradient), axis=None)[:4]]:
+            kept, sides = weight[at], []
+            for step in (1e-4, -1e-4):
+                weight[at] = kept + step
+                sides.append(loss())
+            weight[at] = kept
+            assert abs((sides[0] - sides[1]) / 2e-4 - gradient[at]) < 1e-3, name
+
+
 def test_windows_of_a_long_text_agree_with_short_ones():
     rng = np.random.default_rng(0)
     draw = lambda *shape: rng.standard_normal(shape).astype(np.float32)

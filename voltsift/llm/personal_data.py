@@ -46,29 +46,72 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return out
 
 
-def exact_spans(text: str | None) -> list[tuple[int, int, int]]:
-    """(kind, start, end) of all pattern matches, by kind and start."""
+def exact_spans(text: str | None, check_digits: bool = True) -> list[tuple[int, int, int]]:
+    """(kind, start, end) of all pattern matches, by kind and start; also cards with a wrong check digit if told so."""
     text = text or ""
     found = [(0, a, b) for a, b in _emails(text)]
     found += [(1, *m.span()) for m in IP.finditer(text)
               if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
-        if 16 <= len(digits) <= 19 and luhn(digits):
+        if 16 <= len(digits) <= 19 and (not check_digits or luhn(digits)):
             found.append((2, *m.span()))
     found += [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= sum(map(str.isdigit, m[0])) <= 15]
     return found
 
 
-def labelled_windows(text: str, width: int = SAMPLE_WIDTH) -> list[tuple[bytes, bytes]]:
+def altered_copy(text: str) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with each span written in a way that the exact patterns miss, and where the spans then are.
+
+    These are ways in which people write such data: spelled-out or bracketed
+    signs, spaces around signs, other separators. Each span's hash picks one.
+    """
+    out, spans, until, size = [], [], 0, 0
+    for kind, a, b in sorted(exact_spans(text, check_digits=False), key=lambda x: x[1:]):
+        if a < until:
+            continue
+        own = text[a:b]
+        pick = zlib.crc32(own.encode()) >> 8
+        if kind == 0:
+            name, host = own.rsplit("@", 1)
+            own = (name + [" @ ", " (at) ", "(at)", " [at] "][pick % 4]
+                   + (host.replace(".", " [dot] ") if pick % 4 == 3 else host))
+        elif kind == 1:
+            own = own.replace(".", ["[.]", " . ", "(.)"][pick % 3])
+        elif kind == 2:
+            digits = re.sub("[^0-9]", "", own)
+            own = [".", "/", "  ", "_"][pick % 4].join(digits[i:i + 4] for i in range(0, len(digits), 4))
+        else:
+            own = ["00", "+ ", "00 "][pick % 3] + own[1:]
+        out += [text[until:a], own]
+        size += a - until
+        spans.append((kind, size, size + len(own)))
+        size, until = size + len(own), b
+    return "".join([*out, text[until:]]), spans
+
+
+def plausible(kind: int, text: str) -> bool:
+    """Whether a tagged text can be data of its kind, however it is written."""
+    if kind == 0:
+        return bool(re.search(r"[A-Za-z0-9]\s*(?:@|[(\[{]\s?at\s?[)\]}])\s*[A-Za-z0-9-]+\s*(?:\.|[(\[{]\s?dot\s?[)\]}])\s*[A-Za-z0-9]", text, re.I))
+    numbers = re.findall("[0-9]+", text)
+    digits = "".join(numbers)
+    if kind == 1:
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    if kind == 2:
+        return 16 <= len(digits) <= 19 and luhn(digits)
+    return text.startswith(("+", "00")) and 8 <= len(digits.removeprefix("00")) <= 15
+
+
+def labelled_windows(text: str, spans: list[tuple[int, int, int]], width: int = SAMPLE_WIDTH) -> list[tuple[bytes, bytes]]:
     """Kinds and tags (0, or 1 and the kind of data) of windows around each span and each other number of a text."""
     kinds, tags = character_kinds(text), np.zeros(len(text), np.uint8)
-    for kind, a, b in reversed(exact_spans(text)):
+    for kind, a, b in reversed(spans):
         tags[a:b] = kind + 1
     out, until = [], 0
-    for m in re.finditer(r"[0-9@]", text):
-        if m.start() >= until:
-            begin = max(0, m.start() - 16 - m.start() * 37 % (width - 64))  # spans stand anywhere in their window
+    for at in sorted({m.start() for m in re.finditer(r"[0-9@]", text)} | {a for _, a, _ in spans}):
+        if at >= until:
+            begin = max(0, at - 16 - at * 37 % (width - 64))  # spans stand anywhere in their window
             until = begin + width
             pad = max(0, until - len(text))
             out.append((np.pad(kinds[begin:until], (0, pad), constant_values=LINE_END).tobytes(),
@@ -77,16 +120,18 @@ def labelled_windows(text: str, width: int = SAMPLE_WIDTH) -> list[tuple[bytes,
 
 
 def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", windows_of_text: int = 8) -> Tagger | None:
-    """Train on windows labelled by the exact patterns, from a sample of at most 4,000 different texts and 3,000 windows.
-
-    A text gives at most `windows_of_text` windows, chosen by hash from all of it.
+    """Train on windows of texts as they are and of their altered copies, so that the tagger also knows other spellings.
 
-    None if no document holds a number or an @.
+    The exact patterns give the labels, whatever a card's check digit, which is
+    left to the check of what is found. The sample holds at most 4,000 different
+    texts and 3,000 windows; a text and its altered copy give at most
+    `windows_of_text` windows each, chosen by hash from all of it. None if no document holds a number or an @.
     """
     def start():
         def work(rows: pa.RecordBatch) -> dict:
-            windows = [w for t in rows.column("text").to_pylist()
-                       for w in sorted(labelled_windows(t), key=lambda w: zlib.crc32(w[0]))[:windows_of_text]]
+            texts = rows.column("text").to_pylist()
+            windows = [w for t, spans in [*((t, exact_spans(t, check_digits=False)) for t in texts), *map(altered_copy, texts)]
+                       for w in sorted(labelled_windows(t, spans), key=lambda w: zlib.crc32(w[0]))[:windows_of_text]]
             return {"kinds": [w[0] for w in windows], "tags": [w[1] for w in windows]}
         return work
 
@@ -106,8 +151,7 @@ def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """(kind, start, end) of the runs of equal tags in each text.
 
-    An address needs an @ between other characters, the other kinds 6 digits,
-    and no run is part of a longer word or number.
+    A run must be plausible for its kind, and no part of a longer word or number.
     """
     tags, begins = tagger.tag_texts(texts)
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
@@ -122,7 +166,7 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int,
             text, kind = text.strip(), int(tags[a]) - 1
             if whole[max(0, start - 1):start].isalnum() or whole[end:end + 1].isalnum():
                 continue
-            if "@" in text[1:-1] if kind == 0 else sum("0" <= c <= "9" for c in text) >= 6:
+            if plausible(kind, text):
                 out[row].append((kind, start, end))
     return out
 
