@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -162,3 +164,26 @@ def test_chunked_scoring_equals_broadcast_scoring(spark):
     assert len(a) == len(b) == 2801
     assert a["anomalyScore"].isna().sum() == 1
     assert np.array_equal(a["anomalyScore"].fillna(-1).to_numpy(), b["anomalyScore"].fillna(-1).to_numpy())
+
+
+def test_scoring_memory_does_not_grow_with_rows():
+    rng = np.random.default_rng(4)
+    f = K.fit_forest_arrays(rng.random((300, 7)), np.arange(300), 1, 42, 100, 256, 4)
+    X = rng.random((60_000, 7))
+    tracemalloc.start()
+    K.path_sums(X, f["feature"], f["split"], f["units"], 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6  # a matrix of all trees and rows takes 48 MB
+
+
+def test_large_models_stay_out_of_the_driver(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    rng = np.random.default_rng(6)
+    df = _rows(spark, {f"m{i}": rng.random((40, 3)) for i in range(100)})
+    model = IsolationForest(groupCols=["meter_id"], maxDepth=4).fit(df)
+    assert model.nodes.count() > 200_000
+    for collect in ("toPandas", "toArrow", "collect"):
+        monkeypatch.setattr(DataFrame, collect, lambda self: pytest.fail("trees were collected"))
+    assert model.transform(df).where("anomalyScore is null").isEmpty()
