@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same
 from voltsift.operators import cleaning
+from voltsift.operators.forest import map_with_forests
 from voltsift.operators.monitoring import join_incidents
 from voltsift.plans import detection, monitoring, windows
 from voltsift.plans.readings import readings
@@ -74,3 +75,13 @@ def test_sweep_agrees_with_detection(spark, sf_small):
     for (meter, size, level), r in rows.items():
         assert r.windows == numbered[meter] - size + 1
         assert level != "0.1" or r.flagged <= rows[meter, size, "0.25"].flagged <= rows[meter, size, "0.3"].flagged
+
+
+def test_faults_are_counted_the_same_in_chunks(spark, sf_small, monkeypatch):
+    whole = monitoring.fault_sensitivity(spark, sf_small)
+    want = set(map(tuple, whole.collect()))
+    monkeypatch.setattr("voltsift.operators.monitoring.map_with_forests",
+                        lambda *a: map_with_forests(*a, broadcast_nodes=0, chunk_rows=30))
+    chunked = monitoring.fault_sensitivity(spark, sf_small)
+    assert set(map(tuple, chunked.collect())) == want and len(want) > 100
+    assert "Generate explode" not in whole._jdf.queryExecution().toString()  # no copy of a reading becomes a row

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from voltsift.operators.forest import IsolationForestModel
+from voltsift.operators.forest import IsolationForestModel, forest_scores, map_with_forests
 from voltsift.operators.joins import join_small
 from voltsift.operators.running import running_total
 
@@ -56,6 +59,10 @@ def distribution_drift(values: DataFrame, by: Sequence[str], period: str, value:
     return rows.groupBy(*by, period, "trained_on", "readings").agg(F.max(F.greatest(at, below)).alias("drift"))
 
 
+# What each fault multiplies a measurement by.
+FAULTS = {"spike": 10.0, "zero": 0.0}
+
+
 def fault_counts(model: IsolationForestModel, channels: Sequence[str]) -> DataFrame:
     """How many readings the model flags once a sensor fault is put into them, for each measurement and fault.
 
@@ -63,19 +70,33 @@ def fault_counts(model: IsolationForestModel, channels: Sequence[str]) -> DataFr
     model's training rows must hold the `channels`; its groups, threshold and trees
     stay as they are. Copies that sum to 0 are not scored. Columns: the groups,
     channel, fault, scored, flagged_before, flagged, and caught (not flagged before).
+
+    Copies are made, scored and counted where a reading meets its trees, so none is ever stored or moved.
     """
-    by, features, prediction = (model.getOrDefault(p) for p in (model.groupCols, model.featuresCol, model.predictionCol))
-    id_col = model.getOrDefault(model.idCol)
-    rows = model.training_labels.where(F.col(prediction).isNotNull())
-    faults = [F.struct(F.lit(i).alias("place"), F.lit(c).alias("channel"), F.lit(name).alias("fault"), F.lit(factor).alias("factor"))
-              for i, c in enumerate(channels) for name, factor in (("spike", 10.0), ("zero", 0.0))]
-    copies = rows.select(*by, id_col, (F.col(prediction) == 1.0).alias("_before"), F.array(*channels).alias("_values"),
-                         F.explode(F.array(*faults)).alias("_fault")).select("*", "_fault.*")
-    changed = F.transform("_values", lambda x, i: F.when(i == F.col("place"), x * F.col("factor")).otherwise(x))
-    copies = copies.withColumn("_values", changed).withColumn("_sum", F.aggregate("_values", F.lit(0.0), lambda a, x: a + x))
-    copies = copies.where("_sum <> 0").select(*by, id_col, "channel", "fault", "_before",
-                                              F.transform("_values", lambda x: x / F.col("_sum")).alias(features))
-    flagged = F.col(prediction) == 1.0
-    return model.transform(copies).groupBy(*by, "channel", "fault").agg(
-        F.count(F.lit(1)).alias("scored"), F.count_if("_before").alias("flagged_before"), F.count_if(flagged).alias("flagged"),
-        F.count_if(flagged & ~F.col("_before")).alias("caught"))
+    by, prediction = model.getOrDefault(model.groupCols), model.getOrDefault(model.predictionCol)
+    num_trees = model.getOrDefault(model.numTrees)
+    rows = model.training_labels.where(F.col(prediction).isNotNull()).select(
+        *by, model.getOrDefault(model.idCol), (F.col(prediction) == 1.0).alias("_before"), "threshold", *channels)
+    counted = ["scored", "flagged_before", "flagged", "caught"]
+    schema = T.StructType([*[rows.schema[c] for c in by], T.StructField("channel", T.StringType()), T.StructField("fault", T.StringType()),
+                           *[T.StructField(c, T.LongType()) for c in counted]])
+
+    def count(rows: pa.Table, forest: dict | None) -> pa.Table:
+        before, threshold = (rows[c].to_numpy() for c in ("_before", "threshold"))
+        values = np.column_stack([rows[c].to_numpy() for c in channels])
+        out = []
+        for place, channel in enumerate(channels) if rows.num_rows else ():
+            for fault, factor in FAULTS.items():
+                copies = values.copy()
+                copies[:, place] *= factor
+                total = np.add.accumulate(copies, axis=1)[:, -1]  # left to right, as features are made
+                kept = total != 0
+                flagged = forest_scores(copies[kept] / total[kept, None], forest, num_trees) > threshold[kept]
+                out.append((channel, fault, kept.sum(), before[kept].sum(), flagged.sum(), (flagged & ~before[kept]).sum()))
+        columns = list(zip(*out)) or [[]] * 6
+        group = rows.select(by).take(pa.array([0] * len(out), pa.int64()))
+        return pa.table([*group.columns, *[pa.array(c, pa.string()) for c in columns[:2]],
+                         *[pa.array(c, pa.int64()) for c in columns[2:]]], names=schema.names)
+
+    found = map_with_forests(rows, model.nodes, by, count, schema, num_trees)
+    return found.groupBy(*by, "channel", "fault").agg(*[F.sum(c).alias(c) for c in counted])
