@@ -19,7 +19,7 @@ def test_path_constants():
     assert K.c_factor(2) == 1.0 and K.c_factor(1) == 0.0 and K.c_factor(0) == 0.0
 
 
-@pytest.mark.parametrize("n", [2, 3, 17, 50, 64])
+@pytest.mark.parametrize("n", [2, 3, 17, 50, 64, 65, 100, 128])
 def test_window_kernel_equals_generic_growth(n):
     rng = np.random.default_rng(n)
     g = 12
