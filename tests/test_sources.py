@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from voltsift.functions.features import as_ml_vector, normalized_features
 from voltsift.functions.timestamps import reading_timestamp, time_of_day
+from voltsift.session import spread
 from voltsift.sources.reading_files import read_readings_csv
 
 # Made-up readings: leading spaces, a '?' row, a year boundary, a zero-sum row and an impossible date.
@@ -43,3 +44,8 @@ def test_time_of_day_and_vectors(spark):
     assert r["a"] == "12:30:05" and r["b"] == "07:05:09"
     v = spark.createDataFrame([([1.0, 2.0],)], "f array<double>").select(as_ml_vector("f").alias("v")).first()["v"]
     assert list(v) == [1.0, 2.0]
+
+
+def test_spread_rows_make_more_parts_of_more_splits(spark):
+    parts = [spread(spark.range(0, 100, 1, n)).rdd.getNumPartitions() for n in (1, 3, 7, 20)]
+    assert parts == [16, 24, 56, 20]
