@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from voltsift.operators import forest_kernel as K
 from voltsift.operators.forest import IsolationForest, IsolationForestModel, fit_forests, fit_score_groups
 from voltsift.operators.thresholds import approx_kth_smallest, group_k, kth_smallest
+from voltsift.operators.windows import _window_scores
 
 
 def test_path_constants():
@@ -37,6 +38,24 @@ def test_window_kernel_equals_generic_growth(n):
         assert np.array_equal(fast[w], slow)
 
 
+def test_windows_of_different_sizes_fit_together():
+    X = np.round(np.random.default_rng(3).random((40, 100, 7)), 2)
+    keys, counts = np.arange(40, dtype=np.uint64) * 7 + 1, np.arange(40) * 2 + 22
+    together = K.fit_score_small_windows(X, keys, 42, 50, 4, counts)
+    for w, n in enumerate(counts):
+        assert np.array_equal(together[w, :n], K.fit_score_small_windows(X[w:w + 1, :n], keys[w:w + 1], 42, 50, 4)[0])
+        assert not together[w, n:].any()
+
+
+def test_a_blocks_windows_are_fitted_in_one_call(monkeypatch):
+    sizes, fit = [], K.fit_score_small_windows
+    monkeypatch.setattr(K, "fit_score_small_windows", lambda X, *rest: sizes.append(len(X)) or fit(X, *rest))
+    idx = np.arange(60)[:, None] + np.arange(50)
+    valid = (np.arange(110) % 17 != 0)[idx]  # windows hold 47 or 48 usable readings
+    scores = _window_scores(np.random.default_rng(4).random((110, 7)), np.arange(110), idx, valid, np.arange(60, dtype=np.uint64), 20, 4, 42)
+    assert sizes == [60] and np.array_equal(np.isnan(scores), ~valid)
+
+
 def test_forest_laws_and_planted_outlier():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(400, 7))
