@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same
 from voltsift.plans import labels as L
@@ -27,3 +28,16 @@ def test_matches_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_scores_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def score(i):
+        seen.add(1)
+        return float(i % 17)
+
+    rows = spark.range(200).select(F.lit("MT1").alias("meter_id"), F.col("id").alias("ID"), F.udf(score, "double")("id").alias("score"))
+    labels = L.label_scores(rows)
+    assert labels.where("prediction = 1.0").count() == 11  # of 20 at most, those above the 180th score of 15
+    assert seen.value == 200

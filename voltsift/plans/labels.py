@@ -20,6 +20,7 @@ from voltsift.plans.sql_fragments import (
     CHANNEL_ROWS, CHANNEL_VALUE, COMPLETE, LABELED, TYPED_READINGS, USABLE, rate_sql,
 )
 from voltsift.schema import CHANNELS
+from voltsift.session import materialize
 
 LABEL_COLUMNS = ("meter_id", "ID", "score", "threshold", "prediction")
 
@@ -56,7 +57,11 @@ FROM labeled l JOIN typed t USING (ID), channels c"""
 
 
 def label_scores(scored: DataFrame, contamination=0.1, exact: bool = True) -> DataFrame:
-    """Flag each meter's highest-scoring share of rows; adds threshold and prediction."""
+    """Flag each meter's highest-scoring share of rows; adds threshold and prediction.
+
+    Scores are read several times, so they are written to a table first.
+    """
+    scored = materialize(scored, "scores")
     ranks = group_k(scored, ["meter_id"], contamination)
     if exact:
         thresholds = kth_smallest(scored, ["meter_id"], "score", ranks)
