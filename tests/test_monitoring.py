@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.sql_check import assert_same
 from voltsift.operators import cleaning
 from voltsift.operators.forest import map_with_forests
-from voltsift.operators.monitoring import join_incidents
+from voltsift.operators.monitoring import distribution_drift, join_incidents
 from voltsift.plans import detection, monitoring, windows
 from voltsift.plans.readings import readings
 from voltsift.schema import CHANNELS
@@ -85,3 +85,17 @@ def test_faults_are_counted_the_same_in_chunks(spark, sf_small, monkeypatch):
     chunked = monitoring.fault_sensitivity(spark, sf_small)
     assert set(map(tuple, chunked.collect())) == want and len(want) > 100
     assert "Generate explode" not in whole._jdf.queryExecution().toString()  # no copy of a reading becomes a row
+
+
+def test_drift_reads_values_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def value(i):
+        seen.add(1)
+        return i % 10 / 10
+
+    rows = spark.range(100).select(F.lit("MT1").alias("meter_id"), F.when(F.col("id") >= 60, 7).alias("month"),
+                                   F.udf(value, "double")("id").alias("value"))
+    (found,) = distribution_drift(rows, ["meter_id"], "month", "value").collect()
+    assert (found["trained_on"], found["readings"], round(found["drift"], 12)) == (60, 40, 0.0)
+    assert seen.value == 100

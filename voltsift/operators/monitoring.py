@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from voltsift.operators.forest import IsolationForestModel, forest_scores, map_with_forests
 from voltsift.operators.joins import join_small
 from voltsift.operators.running import running_total
+from voltsift.session import materialize
 
 # Values are dealt into parts of this width before they are ranked; it affects speed alone.
 PARTS_OF_ONE = 4096
@@ -38,16 +39,18 @@ def distribution_drift(values: DataFrame, by: Sequence[str], period: str, value:
     by, period, trained_on, readings, and drift: the greatest difference between
     the shares of reference and period values at or below any number (the
     two-sample Kolmogorov-Smirnov statistic). Groups without reference values give no rows.
-    Equal values are counted before anything is ranked.
+    Equal values are counted before anything is ranked. Counts and ranks are read several times, so both are written to tables.
     """
     by = list(by)
     counts = values.groupBy(*by, period, (F.col(value) + F.lit(0.0)).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumns({"_part": F.floor(F.col("_value") * PARTS_OF_ONE),
                                  "_reference": F.when(F.col(period).isNull(), F.col("_n")).otherwise(0)})
+    counts = materialize(counts, "value-counts")
     ranked = running_total(counts, by, "_part", "_value", "_reference", "_upto")
     # The difference is greatest at a value of the period, or just below one.
     at_value = counts.where(F.col(period).isNull()).select(*by, "_value", F.col("_n").alias("_here"))
     of_period = ranked.where(F.col(period).isNotNull()).join(at_value, [*by, "_value"], "left")
+    of_period = materialize(of_period, "value-ranks")
     of_period = running_total(of_period, [*by, period], "_part", "_value", "_n", "_own_upto")
     sizes = counts.groupBy(*by).agg(F.sum("_reference").alias("trained_on")).where("trained_on > 0")
     own_sizes = counts.where(F.col(period).isNotNull()).groupBy(*by, period).agg(F.sum("_n").alias("readings"))
