@@ -206,3 +206,20 @@ def test_large_models_stay_out_of_the_driver(spark, monkeypatch):
     for collect in ("toPandas", "toArrow", "collect"):
         monkeypatch.setattr(DataFrame, collect, lambda self: pytest.fail("trees were collected"))
     assert model.transform(df).where("anomalyScore is null").isEmpty()
+
+
+def test_memory_of_window_fits_is_that_of_few_windows():
+    X = np.random.default_rng(3).random((256, 50, 7))
+    keys = np.arange(len(X), dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        together = K.fit_score_small_windows(X, keys, 42, 100, 4)
+        # The block that is taken and given back before a fit doesn't count.
+        tracemalloc.reset_peak()
+        K._fit_score_windows(X[:K.TOGETHER], K.tree_keys(42, keys[:K.TOGETHER], 100), 4, np.full(K.TOGETHER, 50))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6
+    for w in (0, K.TOGETHER - 1, K.TOGETHER, 255):  # a window's neighbours never matter
+        assert (together[w] == K.fit_score_small_windows(X[w:w + 1], keys[w:w + 1], 42, 100, 4)[0]).all()
